@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -34,6 +35,11 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, str) and v[:1] in ("[", "{"):
+        try:
+            return "json:" + json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     return v
