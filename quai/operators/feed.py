@@ -46,14 +46,14 @@ def ok_bodies(pages: DataFrame, schema: T.StructType = FEED_BODY, extra: tuple[s
 
 def line_ids_of(impacted: Column) -> Column:
     """Sorted distinct pt_object ids of impacted objects of type 'line'."""
-    lines = F.filter(impacted, lambda o: o["pt_object"]["embedded_type"] == "line")
+    lines = F.filter(F.coalesce(impacted, F.array()), lambda o: o["pt_object"]["embedded_type"] == "line")
     return F.array_sort(F.array_distinct(F.filter(F.transform(lines, lambda o: o["pt_object"]["id"]),
                                                   lambda x: x.isNotNull())))
 
 
 def stop_area_ids_of(impacted: Column) -> Column:
     """Distinct pt_object ids of impacted objects of type 'stop_area'."""
-    areas = F.filter(impacted, lambda o: o["pt_object"]["embedded_type"] == "stop_area")
+    areas = F.filter(F.coalesce(impacted, F.array()), lambda o: o["pt_object"]["embedded_type"] == "stop_area")
     return F.array_distinct(F.transform(areas, lambda o: o["pt_object"]["id"]))
 
 
