@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quai.functions.text import field, sha256_hex
+from quai.functions.unicode import name_key
 from quai.operators.ranking import rank_desc, top_k_threshold
 from quai.operators.stations import (
     LINE_CODE, LINE_REF_NUMBER, MODE, POINT, STATION_ID, STATION_NAME, STATION_WIDTH,
@@ -180,12 +177,6 @@ def line_code_variants(spark: SparkSession, root: str) -> DataFrame:
                                                     F.col("_main.raw").alias("main_variant"))
 
 
-@F.pandas_udf(T.StringType())
-def _name_key(names: pd.Series) -> pd.Series:
-    """NFC form, Unicode default lower case, surrounding white space removed."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower().strip())
-
-
 def station_name_unicode_variants(spark: SparkSession, root: str) -> DataFrame:
     """Station names equal after NFC normalisation and case folding but stored differently.
 
@@ -193,7 +184,7 @@ def station_name_unicode_variants(spark: SparkSession, root: str) -> DataFrame:
     Python normaliser runs, so it sees each spelling once.
     """
     d = with_fields(data_lines(_stations(spark, root)).where(F.col("n_fields") >= 5), raw=STATION_NAME)
-    per_raw = d.groupBy("raw").agg(F.count(F.lit(1)).alias("_rows")).withColumn("name_key", _name_key("raw"))
+    per_raw = d.groupBy("raw").agg(F.count(F.lit(1)).alias("_rows")).withColumn("name_key", name_key("raw"))
     g = per_raw.groupBy("name_key").agg(F.sort_array(F.collect_list("raw")).alias("variants"),
                                         F.sum("_rows").alias("rows"))
     return g.where(F.size("variants") >= 2).select("name_key", "variants", "rows")
