@@ -13,7 +13,8 @@ from quai.operators.stations import (
     ZONE_ID, ZONE_NAME, count_by_line, data_lines, first_place_points, header_of,
     line_ref_of, require_fields, require_nonempty, with_fields, with_point, zones_by_line,
 )
-from quai.sources.tables import STATION_TEXT, read_table
+from quai.sources.station_files import WIDTH, csv_fields, is_number, read_staged_files, stage_station_files
+from quai.sources.tables import STATION_TEXT, read_table, scratch_path
 
 #: Default base URL of the per-line traffic endpoint.
 DEFAULT_LINE_REPORTS_BASE = "https://feed.transit-lys.invalid/v2/line_reports"
@@ -236,3 +237,50 @@ def line_report_requests(spark: SparkSession, root: str,
     return g.select(ref.alias("line_ref"),
                     F.concat(F.lit(base_url.rstrip("/") + "/"), ref, F.lit("/line_reports")).alias("url"),
                     "n_lines")
+
+
+def stage_station_file(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stage the station export files as text under ``target`` and read the copy back.
+
+    Without a target, a fresh folder under the shared checkpoint root is used.
+    """
+    target = target or scratch_path(spark, "staged-stations")
+    stage_station_files(_stations(spark, root), target)
+    return read_staged_files(spark, target)
+
+
+def _csv_lines(spark: SparkSession, root: str):
+    st = _stations(spark, root)
+    header = st.where(F.col("line_no") == 0).agg(F.min_by("line", "file_name")).first()[0]
+    names = header.split(";") if header is not None else []
+    rows = st.where(F.col("line") != F.lit(header)).select("file_name", "line_no", "line",
+                                                            csv_fields(F.col("line")).alias("f"))
+    f = F.col("f")
+    ok = f.isNotNull() & F.forall(F.array(*[F.get(f, i) for i in (2, 24, 25)]),
+                                  lambda v: (v == "") | is_number(v))
+    return rows, names, ok
+
+
+def scan_station_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The station export read as quote-aware CSV into named, partly typed columns.
+
+    Lines that do not give exactly 28 well-formed fields with numeric (or
+    empty) fields 2, 24 and 25 are left to :func:`scan_station_csv_rejects`.
+    """
+    rows, names, ok = _csv_lines(spark, root)
+    typed = {2: "bigint", 24: "double", 25: "double"}
+    cols = []
+    for i, name in enumerate(names[:WIDTH]):
+        v = F.nullif(F.get(F.col("f"), i), F.lit(""))
+        if typed.get(i) == "bigint":
+            v = F.coalesce(v.try_cast("bigint"), v.try_cast("double").cast("bigint"))
+        elif typed.get(i):
+            v = v.try_cast(typed[i])
+        cols.append(v.alias(name))
+    return rows.where(ok).select("file_name", "line_no", *cols)
+
+
+def scan_station_csv_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Station data lines that do not parse as a 28-field CSV record."""
+    rows, _, ok = _csv_lines(spark, root)
+    return rows.where(~ok).select("file_name", "line_no", "line")
