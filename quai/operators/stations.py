@@ -21,6 +21,14 @@ LINE_REF_NUMBER, LINE_CODE, MODE = 12, 14, 15
 LINE_REF_PREFIX = "line:RVL:"
 #: Number of fields of a well-formed station line.
 STATION_WIDTH = 28
+#: Field names of the station export, in file order (its header line).
+STATION_FIELDS = (
+    "geo_point_2d", "geo_shape", "objectid_1", "id_gares", "nom_gares", "nom_so_gar", "nom_su_gar",
+    "id_ref_zdc", "nom_zdc", "id_ref_zda", "nom_zda", "idrefliga", "idrefligc", "res_com",
+    "indice_lig", "mode", "tertrain", "terrer", "termetro", "tertram", "terval", "exploitant",
+    "idf", "principal", "x", "y", "picto", "nom_iv",
+)
+STATION_HEADER = ";".join(STATION_FIELDS)
 
 
 def header_of(station_text: DataFrame) -> Column:

@@ -21,12 +21,11 @@ def stage_station_files(station_text: DataFrame, target: str) -> None:
     overwrite replaces only the files being staged, so a re-run gives the
     same files rather than a second copy and leaves other files in place.
     """
-    spark = station_text.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (station_text.select("file_name", "line_no", "line")
      .repartition("file_name").sortWithinPartitions("file_name", "line_no")
      .select("file_name", F.col("line").alias("value"))
-     .write.mode("overwrite").partitionBy("file_name").text(target))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_name").text(target))
 
 
 def read_staged_files(spark: SparkSession, target: str) -> DataFrame:
