@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quai.functions.times import floor_to, hours_between, parse_feed_time, seconds_between, utc_day
+from quai.operators.current_table import apply_load, load_summary, merge_loads, read_current
 from quai.operators.feed import current_versions, disruption_occurrences, effect_or_unknown
 from quai.operators.intervals import (
     chain_segments, day_pieces, peak_concurrency, stitch_days, union_by_day,
@@ -53,11 +54,17 @@ def disruption_versions(spark: SparkSession, root: str) -> DataFrame:
                     "occurrences", "first_seen", "last_seen")
 
 
-def disruption_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current-disruptions table after merging all landed pages as one load."""
-    return current(spark, root).select(
-        "id", "updated_at", "status", "effect", "cause", "begin_ts", "end_ts", "line_refs",
-        "n_versions", "last_fetch_id")
+def disruption_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The current-disruptions table after merging all landed pages as one load.
+
+    With ``table``, the load is merged into that table (see
+    :mod:`quai.operators.current_table`) and the merged table is returned.
+    """
+    pages = read_table(spark, root, FEED_PAGES)
+    if table is None:
+        return merge_loads(load_summary(pages))
+    apply_load(pages, table, "all")
+    return read_current(spark, table)
 
 
 def disruptions_updated_since(spark: SparkSession, root: str, since: str = DEFAULT_SINCE) -> DataFrame:
