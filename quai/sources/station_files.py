@@ -48,7 +48,9 @@ def csv_fields(line: Column, width: int = WIDTH) -> Column:
     does not consist of exactly ``width`` well-formed fields gives NULL.
     """
     full = f"^{_FIELD}(?:;{_FIELD}){{{width - 1}}}$"
-    raw = F.regexp_extract_all(line, F.lit(f"(?:^|;)({_FIELD})"), 1)
+    # Each field is matched with the separator before it, so no match is
+    # empty and an empty first field is not skipped.
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(f";({_FIELD})"), 1)
     unquoted = F.transform(raw, lambda f: F.when(
         f.startswith('"'), F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
     return F.when(line.rlike(full), unquoted)
