@@ -26,3 +26,8 @@ def rank_desc(df: DataFrame, value: str, name: str = "rnk", dense: bool = False)
 def top_k_threshold(df: DataFrame, value: str, k: int):
     """Scalar subquery: the k-th largest ``value`` (ties not collapsed)."""
     return df.orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).scalar()
+
+
+def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``key``: a deterministic look at a result (a top-n, not a sample)."""
+    return df.orderBy(F.col(key)).limit(n)

@@ -73,13 +73,19 @@ def line_ref_of(number: Column) -> Column:
     return F.concat(F.lit(LINE_REF_PREFIX), number)
 
 
-def zones_by_line(lines: DataFrame, keys: list[str], zone: str = "zone_id") -> DataFrame:
+def zones_by_line(lines: DataFrame, keys: list[str], zone: str = "zone_id",
+                  partitions: int | None = None) -> DataFrame:
     """Per key: station-line count and the sorted list of zone ids, duplicates kept.
 
     Count and list come from one aggregation over one shuffle. The list of a
     key holds one entry per station line of that key, which is the result
-    itself; callers that only need counts use :func:`count_by_line`.
+    itself; callers that only need counts use :func:`count_by_line`. With
+    ``partitions``, rows are hash-partitioned by key into that many
+    partitions first; the aggregation reuses that partitioning, so it is
+    still one exchange.
     """
+    if partitions:
+        lines = lines.repartition(partitions, *keys)
     return (lines.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_stations"),
                  F.sort_array(F.collect_list(zone)).alias("zone_ids")))

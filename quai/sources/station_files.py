@@ -41,6 +41,20 @@ def read_staged_files(spark: SparkSession, target: str) -> DataFrame:
         "file_name", F.col("line_no").cast("bigint").alias("line_no"), "line")
 
 
+def read_text_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Scan text files (any Hadoop URI or glob) as (file_name, line_no, line), one row per line.
+
+    Each file is read whole so that line numbers are exact; a final line
+    terminator does not make an extra empty line. The scan of a landed
+    export, before it becomes ``station_text``.
+    """
+    files = spark.read.text(uri, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.split("value", "\r?\n", -1).alias("_l"))
+    trimmed = F.when(F.element_at("_l", -1) == "", F.slice("_l", 1, F.size("_l") - 1)).otherwise(F.col("_l"))
+    return files.select("file_name", F.posexplode(trimmed).alias("line_no", "line")).select(
+        "file_name", F.col("line_no").cast("bigint").alias("line_no"), "line")
+
+
 def csv_fields(line: Column, width: int = WIDTH) -> Column:
     """Quote-aware split of a ';' line into exactly ``width`` fields, or NULL.
 

@@ -35,3 +35,19 @@ def test_feed_plans_prune_columns(spark, tables_root):
     assert "body" not in p.split("ReadSchema:")[1].split("\n")[0]
     p = _plan(disruptions.disruptions_per_hour(spark, tables_root))
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+
+
+def test_key_partitioning_is_reused_by_the_aggregation(spark, tables_root):
+    from pyspark.sql import functions as F
+    from quai.operators.stations import data_lines, with_fields, zones_by_line
+    from quai.sources.tables import read_table
+    d = with_fields(data_lines(read_table(spark, tables_root, "station_text")), line_id=14, zone_id=7)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = _plan(zones_by_line(d, ["line_id"], partitions=8))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    tree = p.split("===== Subqueries =====")[0].split("\n\n")[0]
+    assert tree.count("Exchange (") == 1
+    got = zones_by_line(d, ["line_id"], partitions=8).agg(F.sum("n_stations")).first()[0]
+    assert got == zones_by_line(d, ["line_id"]).agg(F.sum("n_stations")).first()[0]
