@@ -92,11 +92,18 @@ def is_json_array_text(c: Column) -> Column:
     return F.ltrim(c).startswith("[")
 
 
-def parse_object(c: Column, schema: T.StructType, what: str = "body") -> Column:
-    """Parse a JSON object, failing the job on malformed JSON or a non-object."""
-    return F.when(
+def parse_object(c: Column, schema: T.StructType, what: str = "body", only_if: Column | None = None) -> Column:
+    """Parse a JSON object, failing the job on malformed JSON or a non-object.
+
+    ``only_if`` limits the strict parse to the rows it holds for (NULL
+    elsewhere). Pass the row filter here as well: Spark may evaluate
+    expressions pushed below a filter before the filter itself, so the
+    guard must live inside the expression.
+    """
+    strict = F.when(
         is_json_object_text(c), F.from_json(c, schema, _FAILFAST)
     ).otherwise(F.raise_error(F.concat(F.lit(f"{what} is not a JSON object: "), F.substring(c, 1, 80))).cast(schema))
+    return strict if only_if is None else F.when(only_if, strict)
 
 
 def json_array_elements(c: Column) -> Column:

@@ -23,7 +23,7 @@ _FIELDS = ("status", "effect", "cause", "begin_ts", "end_ts", "line_refs")
 
 def load_summary(pages: DataFrame) -> DataFrame:
     """Per disruption id in a load: best occurrence and the versions seen."""
-    occ = disruption_occurrences(pages)
+    occ = disruption_occurrences(pages, distinct=False)
     best = F.max(F.struct("updated_at", "requested_at", "fetch_id", *_FIELDS)).alias("best")
     return occ.groupBy("id").agg(best, F.collect_set("updated_at").alias("versions"))
 

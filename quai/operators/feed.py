@@ -32,16 +32,22 @@ def latest_copy(pages: DataFrame, columns: list[str] | tuple[str, ...] = FETCH_C
             .select("fetch_id", *[F.col(f"_c.{c}").alias(c) for c in columns if c != "fetch_id"]))
 
 
-def ok_bodies(pages: DataFrame, schema: T.StructType = FEED_BODY, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct status-200 fetches with their body parsed as ``j``.
+def ok_bodies(pages: DataFrame, schema: T.StructType = FEED_BODY, extra: tuple[str, ...] = (),
+              distinct: bool = True) -> DataFrame:
+    """Status-200 fetches with their body parsed as ``j``, each fetch once.
 
     The body is parsed before de-duplication so only the parsed members
-    travel through the shuffle. A body that is not a JSON object fails the job.
+    travel through the shuffle. With ``distinct=False`` the shuffle is
+    skipped and repeated landings of a fetch stay as copies: landed rows
+    with one fetch_id are exact copies, so callers whose aggregates are
+    unchanged by copies (max, min, distinct) save a full shuffle.
+    A body that is not a JSON object fails the job.
     """
     cols = ["fetch_id", "run_id", "requested_at", "landed_at", "start_page", "page_size", *extra]
     parsed = (pages.where(F.col("status") == 200)
-              .select(*cols, parse_object(F.col("body"), schema, "status-200 feed body").alias("j")))
-    return latest_copy(parsed, [*cols, "j"])
+              .select(*cols, parse_object(F.col("body"), schema, "status-200 feed body",
+                                          F.col("status") == 200).alias("j")))
+    return latest_copy(parsed, [*cols, "j"]) if distinct else parsed
 
 
 def line_ids_of(impacted: Column) -> Column:
@@ -57,18 +63,26 @@ def stop_area_ids_of(impacted: Column) -> Column:
     return F.array_distinct(F.transform(areas, lambda o: o["pt_object"]["id"]))
 
 
-def disruption_occurrences(pages: DataFrame) -> DataFrame:
+def disruption_occurrences(pages: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per disruption element of each distinct status-200 fetch.
 
+    With ``distinct=False``, elements of repeated landings of a fetch are
+    kept as copies (see :func:`ok_bodies`); only use it under aggregates
+    that copies do not change.
+
     Columns: fetch_id, run_id, requested_at, landed_at, position, id,
     updated_at (UTC instant), updated_at_text, status, cause, effect,
     severity_null, begin_ts, end_ts (first application period), periods
     (all periods as instants), title (first message text), texts (all
     message texts), line_refs and stop_areas.
     """
-    bodies = ok_bodies(pages)
-    occ = bodies.select("fetch_id", "run_id", "requested_at", "landed_at",
-                        F.posexplode("j.disruptions").alias("position", "d"))
+    bodies = ok_bodies(pages, distinct=distinct)
+    # An outer explode lets Spark infer no filter on the parsed array, which
+    # it would push below this projection by re-evaluating the JSON parse;
+    # the empty rows it adds for bodies without disruptions are dropped here.
+    occ = (bodies.select("fetch_id", "run_id", "requested_at", "landed_at",
+                         F.posexplode_outer("j.disruptions").alias("position", "d"))
+           .where(F.col("position").isNotNull()))
     d = F.col("d")
     periods = F.transform(d["application_periods"], lambda p: F.struct(
         parse_feed_time(p["begin"]).alias("begin"), parse_feed_time(p["end"]).alias("end")))
@@ -95,19 +109,23 @@ VERSION_FIELDS = ("status", "cause", "effect", "severity_null", "begin_ts", "end
                   "title", "texts", "line_refs", "stop_areas")
 
 
-def current_versions(occ: DataFrame) -> DataFrame:
+def current_versions(occ: DataFrame, fields: tuple[str, ...] = VERSION_FIELDS,
+                     with_versions: bool = False) -> DataFrame:
     """One row per disruption id: its occurrence with the greatest updated_at.
 
     Ties go to the latest requested_at, then the greatest fetch_id. Done as a
     ``max`` over a struct, a partial aggregate: a disruption repeated across a
-    third of all pages still combines on the map side. Adds n_versions
-    (distinct updated_at) and last_fetch_id.
+    third of all pages still combines on the map side. Only ``fields`` ride
+    in the struct, so pass just what the caller reads. Copies of an
+    occurrence do not change the result. Adds last_fetch_id and, with
+    ``with_versions``, n_versions (distinct updated_at).
     """
-    best = F.max(F.struct("updated_at", "requested_at", "fetch_id", *VERSION_FIELDS)).alias("_b")
-    g = occ.groupBy("id").agg(best, F.count_distinct("updated_at").alias("n_versions"))
+    best = F.max(F.struct("updated_at", "requested_at", "fetch_id", *fields)).alias("_b")
+    aggs = [best, F.count_distinct("updated_at").alias("n_versions")] if with_versions else [best]
+    g = occ.groupBy("id").agg(*aggs)
     return g.select("id", F.col("_b.updated_at").alias("updated_at"),
-                    *[F.col(f"_b.{c}").alias(c) for c in VERSION_FIELDS],
-                    "n_versions", F.col("_b.fetch_id").alias("last_fetch_id"),
+                    *[F.col(f"_b.{c}").alias(c) for c in fields],
+                    *(["n_versions"] if with_versions else []), F.col("_b.fetch_id").alias("last_fetch_id"),
                     F.col("_b.requested_at").alias("last_requested_at"))
 
 

@@ -28,12 +28,14 @@ DEFAULT_ACTIVE_AT = dt.datetime(2026, 4, 15, 8, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_SINCE = "20260501T000000"
 
 
-def occurrences(spark: SparkSession, root: str) -> DataFrame:
-    return disruption_occurrences(read_table(spark, root, FEED_PAGES))
+def occurrences(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Disruption occurrences; ``distinct=False`` keeps copies of repeated landings (see ok_bodies)."""
+    return disruption_occurrences(read_table(spark, root, FEED_PAGES), distinct)
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    return current_versions(occurrences(spark, root))
+def current(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Current version of every disruption id with the given fields."""
+    return current_versions(occurrences(spark, root, distinct=False), fields)
 
 
 def _latest_occurrence(occ: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
@@ -69,7 +71,7 @@ def disruption_upsert(spark: SparkSession, root: str, table: str | None = None)
 
 def disruptions_updated_since(spark: SparkSession, root: str, since: str = DEFAULT_SINCE) -> DataFrame:
     """Disruption versions updated at or after ``since`` (feed time format, UTC)."""
-    occ = occurrences(spark, root).where(F.col("updated_at") >= parse_feed_time(F.lit(since)))
+    occ = occurrences(spark, root, distinct=False).where(F.col("updated_at") >= parse_feed_time(F.lit(since)))
     return _latest_occurrence(occ, ["id", "updated_at"], ["effect"])
 
 
@@ -77,7 +79,7 @@ def active_disruptions_at(spark: SparkSession, root: str,
                           at: dt.datetime = DEFAULT_ACTIVE_AT) -> DataFrame:
     """Disruptions whose current version has an application period containing ``at``."""
     t = F.lit(at).cast("timestamp")
-    cur = current(spark, root)
+    cur = current(spark, root, "line_refs", "effect", "periods")
     holding = F.filter("periods", lambda p: (p["begin"] <= t) & (p["end"] >= t))
     chosen = cur.select("id", "line_refs", "effect", F.array_min(holding).alias("_p"))
     return chosen.where(F.col("_p").isNotNull()).select(
@@ -86,7 +88,7 @@ def active_disruptions_at(spark: SparkSession, root: str,
 
 def _line_disruptions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (line_ref, id) over all occurrences."""
-    occ = occurrences(spark, root)
+    occ = occurrences(spark, root, distinct=False)
     return occ.select(F.explode("line_refs").alias("line_ref"), "id").distinct()
 
 
@@ -105,7 +107,7 @@ def line_disruption_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def disruptions_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Disruption versions per UTC hour of publication and effect."""
-    occ = occurrences(spark, root).withColumn("effect", effect_or_unknown())
+    occ = occurrences(spark, root, distinct=False).withColumn("effect", effect_or_unknown())
     versions = _latest_occurrence(occ, ["id", "updated_at"], ["effect"])
     return (versions.where(F.col("updated_at").isNotNull())
             .groupBy(floor_to(F.col("updated_at"), 3600).alias("window_start"), "effect")
@@ -118,7 +120,7 @@ def latest_report_per_line(spark: SparkSession, root: str) -> DataFrame:
     Ties go to the smaller id; the id is negated for ``max`` by ranking it
     with a per-line ``min``, so the whole choice stays one partial aggregate.
     """
-    occ = occurrences(spark, root)
+    occ = occurrences(spark, root, distinct=False)
     m = occ.select(F.explode("line_refs").alias("line_ref"), "id", "updated_at", "effect", "title",
                    "requested_at", "fetch_id")
     never = F.lit(2 ** 62)
@@ -131,7 +133,7 @@ def latest_report_per_line(spark: SparkSession, root: str) -> DataFrame:
 
 def effect_cause_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Distinct disruptions per (effect, cause) of the current version, with shares."""
-    cur = current(spark, root).select(effect_or_unknown().alias("effect"),
+    cur = current(spark, root, "effect", "severity_null", "cause").select(effect_or_unknown().alias("effect"),
                                       F.coalesce("cause", F.lit("UNKNOWN")).alias("cause"))
     total = cur.agg(F.count(F.lit(1))).scalar()
     return (cur.groupBy("effect", "cause").agg(F.count(F.lit(1)).alias("disruptions"))
@@ -139,7 +141,8 @@ def effect_cause_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _durations(spark: SparkSession, root: str) -> DataFrame:
-    cur = current(spark, root).where(F.col("begin_ts").isNotNull() & F.col("end_ts").isNotNull())
+    cur = current(spark, root, "effect", "severity_null", "begin_ts", "end_ts").where(
+        F.col("begin_ts").isNotNull() & F.col("end_ts").isNotNull())
     return cur.select("id", effect_or_unknown().alias("effect"),
                       hours_between(F.col("end_ts"), F.col("begin_ts")).alias("hours"))
 
@@ -153,7 +156,7 @@ def disruption_durations_by_effect(spark: SparkSession, root: str) -> DataFrame:
 
 def _line_periods(spark: SparkSession, root: str) -> DataFrame:
     """Application periods of current versions, one row per (line_ref, id, period)."""
-    cur = current(spark, root)
+    cur = current(spark, root, "line_refs", "periods")
     return cur.select("id", F.explode("line_refs").alias("line_ref"), F.explode("periods").alias("p")).select(
         "line_ref", "id", F.col("p.begin").alias("begin"), F.col("p.end").alias("end"))
 
@@ -193,7 +196,7 @@ def max_concurrent_disruptions(spark: SparkSession, root: str) -> DataFrame:
 
 def _daily_starts(spark: SparkSession, root: str) -> DataFrame:
     """Per line and day from its first to its last start day: disruptions starting that day."""
-    cur = current(spark, root).where(F.col("begin_ts").isNotNull())
+    cur = current(spark, root, "begin_ts", "line_refs").where(F.col("begin_ts").isNotNull())
     starts = (cur.select("id", utc_day(F.col("begin_ts")).alias("day"), F.explode("line_refs").alias("line_ref"))
               .groupBy("line_ref", "day").agg(F.count_distinct("id").alias("started")))
     span = starts.groupBy("line_ref").agg(F.min("day").alias("_a"), F.max("day").alias("_z"))
@@ -228,7 +231,7 @@ def disruption_spikes(spark: SparkSession, root: str, min_days: int = 7) -> Data
 
 def disruption_first_seen_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per disruption version: first sighting in the feed and first landing, with lags."""
-    g = occurrences(spark, root).groupBy("id", "updated_at").agg(
+    g = occurrences(spark, root, distinct=False).groupBy("id", "updated_at").agg(
         F.min("requested_at").alias("first_seen"), F.min("landed_at").alias("first_landed"))
     return g.select("id", "updated_at", "first_seen", "first_landed",
                     seconds_between(F.col("first_seen"), F.col("updated_at")).alias("seen_lag_s"),
@@ -241,7 +244,7 @@ def disruption_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     Repeats are first dropped within each (id, day), so the per-id list is
     built from status changes only.
     """
-    occ = occurrences(spark, root).select(
+    occ = occurrences(spark, root, distinct=False).select(
         "id", "requested_at", "fetch_id", "position", F.coalesce("status", F.lit("null")).alias("status"),
         utc_day(F.col("requested_at")).alias("day"))
     w = Window.partitionBy("id", "day").orderBy("requested_at", "fetch_id", "position")
@@ -258,7 +261,7 @@ def disruption_status_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def operator_disruption_share(spark: SparkSession, root: str) -> DataFrame:
     """Distinct disruptions per operator of the impacted lines, and shares of all disruptions."""
-    occ = occurrences(spark, root)
+    occ = occurrences(spark, root, distinct=False)
     total = occ.agg(F.count_distinct("id")).scalar()
     pairs = _line_disruptions(spark, root)
     cat = read_table(spark, root, LINE_CATALOG).select("line_ref", "operator")
@@ -270,7 +273,7 @@ def operator_disruption_share(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_disruptions_per_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day of update, a HyperLogLog++ estimate of distinct disruption ids."""
-    occ = occurrences(spark, root).where(F.col("updated_at").isNotNull())
+    occ = occurrences(spark, root, distinct=False).where(F.col("updated_at").isNotNull())
     return occ.groupBy(utc_day(F.col("updated_at")).alias("day")).agg(
         F.approx_count_distinct("id", rsd).alias("distinct_ids"))
 
@@ -302,7 +305,8 @@ def sample_disruptions_by_effect(spark: SparkSession, root: str, m: int = 50, se
     of each effect are kept; Spark pushes this per-group limit below the
     shuffle, so a large effect is cut down on the map side.
     """
-    cur = current(spark, root).select("id", effect_or_unknown().alias("effect"), "title")
+    cur = current(spark, root, "effect", "severity_null", "title").select("id", effect_or_unknown().alias("effect"),
+                                                                           "title")
     keyed = cur.withColumn("_k", F.xxhash64(F.lit(seed), "id"))
     w = Window.partitionBy("effect").orderBy("_k", "id")
     return keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m).select("id", "effect", "title")

@@ -19,13 +19,14 @@ DEFAULT_TERM = "ascenseurs"
 HELD_OUT_SUFFIXES = ("0", "1", "2")
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_versions(disruption_occurrences(read_table(spark, root, FEED_PAGES)))
+def _current(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Current version of every disruption with the given fields (copies of landings do not matter)."""
+    return current_versions(disruption_occurrences(read_table(spark, root, FEED_PAGES), distinct=False), fields)
 
 
 def title_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Word frequencies over current titles: NFC, runs of Unicode letters, lower case."""
-    titles = _current(spark, root).select("id", nfc(F.col("title")).alias("t"))
+    titles = _current(spark, root, "title").select("id", nfc(F.col("title")).alias("t"))
     words = titles.select("id", F.explode(F.regexp_extract_all("t", F.lit(r"\p{L}+"), 0)).alias("w"))
     return words.groupBy(F.lower("w").alias("word")).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("disruptions"))
@@ -34,7 +35,7 @@ def title_word_counts(spark: SparkSession, root: str) -> DataFrame:
 def disruption_text_search(spark: SparkSession, root: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Current disruptions whose title or message mentions ``term``, ignoring case, accents and markup."""
     q = fold_text(term)
-    cur = _current(spark, root)
+    cur = _current(spark, root, "effect", "title", "texts")
     joined = F.array_join(F.transform(F.coalesce("texts", F.array()), lambda t: strip_tags(t)), "\u0001")
     hits = cur.select("id", "updated_at", "effect", "title", fold_accents(joined).alias("_f"))
     return hits.where(F.col("_f").contains(q)).select("id", "updated_at", "effect", "title")
@@ -57,7 +58,7 @@ def similar_disruption_titles(spark: SparkSession, root: str, threshold: float =
     threshold only if their prefixes share a word. Candidates are then
     verified exactly, so no pair is missed and none is wrong.
     """
-    sets = _word_sets(_current(spark, root)).where(F.size("words") >= min_words)
+    sets = _word_sets(_current(spark, root, "title")).where(F.size("words") >= min_words)
     groups = sets.groupBy("words").agg(F.collect_list("id").alias("ids")).withColumn(
         "set_id", F.sha2(F.array_join("words", "\u0001"), 256))
     groups = groups.select("set_id", "words", "ids", F.size("words").alias("n"))
@@ -85,7 +86,7 @@ def similar_disruption_titles(spark: SparkSession, root: str, threshold: float =
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    cur = _current(spark, root)
+    cur = _current(spark, root, "effect", "severity_null", "title")
     held = F.substring(F.col("id"), -1, 1).isin(*HELD_OUT_SUFFIXES)
     return cur.select("id", F.when(~F.col("severity_null"), F.col("effect")).alias("effect"),
                       F.coalesce("title", F.lit("")).alias("title"), held.alias("held_out"))
