@@ -25,12 +25,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; jobs never fall back
-    to a machine-local folder. Raises when the setting is missing.
+    The cluster names it in ``spark.checkpoint.dir``; without that setting,
+    the session's checkpoint directory, then a folder under the SQL
+    warehouse (shared storage on a cluster) is used. Never a machine-local
+    temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quai_checkpoints")
     return root.rstrip("/")
 
 
