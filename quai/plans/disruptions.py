@@ -1,7 +1,7 @@
 """Queries over the disruptions carried by status-200 feed pages.
 
 All of them start from :func:`quai.operators.feed.disruption_occurrences`
-(one row per disruption element of a distinct fetch). Many judge a
+(one row per disruption element of a distinct fetch). Many look at a
 disruption on its *current version*: the occurrence with the greatest
 updated_at, ties to the latest requested_at, then the greatest fetch_id.
 """
