@@ -8,7 +8,7 @@ array, which is how whole payloads are passed through unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,6 +106,18 @@ def parse_object(c: Column, schema: T.StructType, what: str = "body", only_if: C
     return strict if only_if is None else F.when(only_if, strict)
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add the parsed value ``parsed`` as column ``name``, evaluated once per row.
+
+    Spark pushes filters below projections by copying the projected
+    expression into the filter, so a filter on fields of a parsed body would
+    re-run the JSON parse for each field it reads. An outer explode of a
+    one-element array is a boundary such filters cannot cross, keeps every
+    row exactly once and infers no filter of its own.
+    """
+    return df.select("*", F.explode_outer(F.array(parsed)).alias(name))
+
+
 def json_array_elements(c: Column) -> Column:
     """Elements of a JSON array text as JSON texts; NULL for non-arrays.
 
@@ -132,5 +144,4 @@ def json_text(c: Column) -> Column:
 
 def numeric_total(c: Column) -> Column:
     """A pagination total given as a JSON number or a numeric string, as BIGINT."""
-    t = F.trim(c)
-    return F.coalesce(t.try_cast("bigint"), t.try_cast("double").cast("bigint"))
+    return F.trim(c).try_cast("decimal(38,6)").cast("bigint")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quai.functions.json import FEED_BODY, PAGINATION, numeric_total, parse_object
+from quai.functions.json import FEED_BODY, PAGINATION, numeric_total, parse_object, with_parsed
 from quai.functions.times import parse_feed_time
 
 FETCH_COLUMNS = ("fetch_id", "requested_at", "landed_at", "run_id", "url", "since",
@@ -32,22 +32,49 @@ def latest_copy(pages: DataFrame, columns: list[str] | tuple[str, ...] = FETCH_C
             .select("fetch_id", *[F.col(f"_c.{c}").alias(c) for c in columns if c != "fetch_id"]))
 
 
+#: Largest number of repeated fetch ids broadcast when collapsing landed copies.
+BROADCAST_REPEATS_LIMIT = 1_000_000
+
+
+def once_per_fetch(rows: DataFrame, columns: list[str], limit: int = BROADCAST_REPEATS_LIMIT) -> DataFrame:
+    """One row per ``fetch_id`` (the latest landing) without shuffling every row.
+
+    Only the fetch ids are aggregated first. When at most ``limit`` ids are
+    landed more than once (counted before anything is broadcast), that set
+    is broadcast: rows of fetches landed once pass straight through, and only
+    the repeated fetches are collapsed by :func:`latest_copy`. Beyond the
+    limit, every row goes through :func:`latest_copy`.
+    """
+    repeated = (rows.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("fetch_id").cache())
+    if repeated.count() > limit:
+        repeated.unpersist()
+        return latest_copy(rows, columns)
+    small = F.broadcast(repeated)
+    single = rows.join(small, "fetch_id", "left_anti").select(*columns)
+    collapsed = latest_copy(rows.join(small, "fetch_id", "left_semi"), columns)
+    return single.unionByName(collapsed)
+
+
 def ok_bodies(pages: DataFrame, schema: T.StructType = FEED_BODY, extra: tuple[str, ...] = (),
               distinct: bool = True) -> DataFrame:
     """Status-200 fetches with their body parsed as ``j``, each fetch once.
 
-    The body is parsed before de-duplication so only the parsed members
-    travel through the shuffle. With ``distinct=False`` the shuffle is
-    skipped and repeated landings of a fetch stay as copies: landed rows
+    Copies are collapsed before parsing by :func:`once_per_fetch`, which
+    moves only repeated fetches through a shuffle. With ``distinct=False``
+    even that is skipped and repeated landings stay as copies: landed rows
     with one fetch_id are exact copies, so callers whose aggregates are
-    unchanged by copies (max, min, distinct) save a full shuffle.
+    unchanged by copies (max, min, distinct) need no de-duplication.
     A body that is not a JSON object fails the job.
     """
     cols = ["fetch_id", "run_id", "requested_at", "landed_at", "start_page", "page_size", *extra]
-    parsed = (pages.where(F.col("status") == 200)
-              .select(*cols, parse_object(F.col("body"), schema, "status-200 feed body",
-                                          F.col("status") == 200).alias("j")))
-    return latest_copy(parsed, [*cols, "j"]) if distinct else parsed
+    ok = pages.where(F.col("status") == 200).select(*cols, "status", "body")
+    if distinct:
+        ok = once_per_fetch(ok, [*cols, "status", "body"])
+    guard = F.col("status") == 200
+    parsed = with_parsed(ok.select(*cols, "status", "body"), "j",
+                         parse_object(F.col("body"), schema, "status-200 feed body", guard))
+    return parsed.select(*cols, "j")
 
 
 def line_ids_of(impacted: Column) -> Column:
