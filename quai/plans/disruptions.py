@@ -20,7 +20,7 @@ from quai.operators.intervals import (
     chain_segments, day_pieces, peak_concurrency, stitch_days, union_by_day,
 )
 from quai.operators.ranking import rank_desc
-from quai.sources.tables import FEED_PAGES, LINE_CATALOG, read_table
+from quai.sources.tables import FEED_PAGES, LINE_CATALOG, cut_lineage, read_table
 
 #: Default instant for the in-force listing.
 DEFAULT_ACTIVE_AT = dt.datetime(2026, 4, 15, 8, 0, 0, tzinfo=dt.timezone.utc)
@@ -99,7 +99,7 @@ def disruptions_by_line(spark: SparkSession, root: str) -> DataFrame:
 
 def line_disruption_rank(spark: SparkSession, root: str) -> DataFrame:
     """Lines ranked by distinct disruptions, dense ranks, with the catalog code."""
-    per_line = disruptions_by_line(spark, root)
+    per_line = cut_lineage(disruptions_by_line(spark, root))
     cat = read_table(spark, root, LINE_CATALOG).select("line_ref", "code")
     ranked = rank_desc(per_line, "disruptions", dense=True)
     return ranked.join(cat, "line_ref", "left").select("line_ref", "code", "disruptions", "rnk")
@@ -135,9 +135,10 @@ def effect_cause_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Distinct disruptions per (effect, cause) of the current version, with shares."""
     cur = current(spark, root, "effect", "severity_null", "cause").select(effect_or_unknown().alias("effect"),
                                       F.coalesce("cause", F.lit("UNKNOWN")).alias("cause"))
-    total = cur.agg(F.count(F.lit(1))).scalar()
-    return (cur.groupBy("effect", "cause").agg(F.count(F.lit(1)).alias("disruptions"))
-            .withColumn("share", F.col("disruptions") / total))
+    cells = cur.groupBy("effect", "cause").agg(F.count(F.lit(1)).alias("disruptions"))
+    # Every id lies in exactly one cell, so the total is the sum over the
+    # (few) cells: one pass over the feed instead of two.
+    return cells.withColumn("share", F.col("disruptions") / F.sum("disruptions").over(Window.partitionBy()))
 
 
 def _durations(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +165,7 @@ def _line_periods(spark: SparkSession, root: str) -> DataFrame:
 def line_incident_episodes(spark: SparkSession, root: str, gap_hours: float = 1.0) -> DataFrame:
     """Per line, overlapping or nearly adjacent disruption periods merged into episodes."""
     gap = gap_hours * 3600.0
-    periods = _line_periods(spark, root).where(F.col("end") >= F.col("begin"))
+    periods = cut_lineage(_line_periods(spark, root).where(F.col("end") >= F.col("begin")))
     episodes = stitch_days(union_by_day(periods, "line_ref", gap_s=gap), "line_ref", gap)
     ep_days = day_pieces(episodes, "episode_start", "episode_end").select("line_ref", "day", "episode_start", "episode_end")
     starts = periods.select("line_ref", "id", "begin", utc_day(F.col("begin")).alias("day"))
@@ -197,8 +198,8 @@ def max_concurrent_disruptions(spark: SparkSession, root: str) -> DataFrame:
 def _daily_starts(spark: SparkSession, root: str) -> DataFrame:
     """Per line and day from its first to its last start day: disruptions starting that day."""
     cur = current(spark, root, "begin_ts", "line_refs").where(F.col("begin_ts").isNotNull())
-    starts = (cur.select("id", utc_day(F.col("begin_ts")).alias("day"), F.explode("line_refs").alias("line_ref"))
-              .groupBy("line_ref", "day").agg(F.count_distinct("id").alias("started")))
+    starts = cut_lineage(cur.select("id", utc_day(F.col("begin_ts")).alias("day"), F.explode("line_refs").alias("line_ref"))
+                         .groupBy("line_ref", "day").agg(F.count_distinct("id").alias("started")))
     span = starts.groupBy("line_ref").agg(F.min("day").alias("_a"), F.max("day").alias("_z"))
     grid = span.select("line_ref", F.explode(F.sequence("_a", "_z")).alias("day"))
     return grid.join(starts, ["line_ref", "day"], "left").select(
@@ -261,9 +262,9 @@ def disruption_status_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def operator_disruption_share(spark: SparkSession, root: str) -> DataFrame:
     """Distinct disruptions per operator of the impacted lines, and shares of all disruptions."""
-    occ = occurrences(spark, root, distinct=False)
+    occ = cut_lineage(occurrences(spark, root, distinct=False).select("id", "line_refs").distinct())
     total = occ.agg(F.count_distinct("id")).scalar()
-    pairs = _line_disruptions(spark, root)
+    pairs = occ.select(F.explode("line_refs").alias("line_ref"), "id").distinct()
     cat = read_table(spark, root, LINE_CATALOG).select("line_ref", "operator")
     j = pairs.join(cat, "line_ref", "left").withColumn("operator", F.coalesce("operator", F.lit("UNKNOWN")))
     return j.groupBy("operator").agg(
@@ -294,8 +295,8 @@ def approx_heavy_lines(spark: SparkSession, root: str, support: float = 0.01) ->
     """
     m = occurrences(spark, root).select(F.explode("line_refs").alias("line_ref"))
     counts = m.groupBy("line_ref").agg(F.count(F.lit(1)).alias("est"))
-    n = counts.agg(F.sum("est")).scalar()
-    return counts.where(F.col("est") >= F.lit(support) * n)
+    n = F.sum("est").over(Window.partitionBy())
+    return counts.withColumn("_n", n).where(F.col("est") >= F.lit(support) * F.col("_n")).drop("_n")
 
 
 def sample_disruptions_by_effect(spark: SparkSession, root: str, m: int = 50, seed: int = 7) -> DataFrame:

@@ -14,7 +14,7 @@ from quai.operators.stations import (
     line_ref_of, require_fields, require_nonempty, with_fields, with_point, zones_by_line,
 )
 from quai.sources.station_files import WIDTH, csv_fields, is_number, read_staged_files, stage_station_files
-from quai.sources.tables import STATION_TEXT, read_table, scratch_path
+from quai.sources.tables import STATION_TEXT, cut_lineage, read_table, scratch_path
 
 #: Default base URL of the per-line traffic endpoint.
 DEFAULT_LINE_REPORTS_BASE = "https://feed.transit-lys.invalid/v2/line_reports"
@@ -103,9 +103,9 @@ def top_transfer_hubs(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The zones served by the most line codes, ties at the last place kept."""
     pairs = (_zoned_lines(spark, root).groupBy("zone_id", "line_id")
              .agg(F.min("zone_name").alias("_name")))
-    zones = pairs.groupBy("zone_id").agg(
+    zones = cut_lineage(pairs.groupBy("zone_id").agg(
         F.coalesce(F.min("_name"), F.lit("")).alias("zone_name"),
-        F.count(F.lit(1)).alias("n_lines"))
+        F.count(F.lit(1)).alias("n_lines")))
     cut = zones.where(F.col("n_lines") >= top_k_threshold(zones, "n_lines", k))
     return rank_desc(cut, "n_lines").select("zone_id", "zone_name", "n_lines", "rnk")
 
@@ -204,25 +204,37 @@ def line_bounding_boxes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def placed_stations(station_text: DataFrame, keys: list[str]) -> DataFrame:
-    """Stations (distinct ``keys``) with the point of their first valid line."""
-    d = with_fields(data_lines(station_text).where(F.col("n_fields") >= 15),
-                    station_id=STATION_ID, zone_id=ZONE_ID, line_id=LINE_CODE, point=POINT)
+def placed_stations(station_text: DataFrame, keys: list[str], lines: DataFrame | None = None) -> DataFrame:
+    """Stations (distinct ``keys``) with the point of their first valid line.
+
+    ``lines`` may pass already projected data lines (see :func:`_point_lines`).
+    """
+    d = _point_lines(station_text) if lines is None else lines
     d = with_point(d.where(F.col("station_id") != "")).where(F.col("lat").isNotNull())
     return first_place_points(d, keys)
 
 
+def _point_lines(station_text: DataFrame) -> DataFrame:
+    """Data lines with at least 15 fields, reduced to the fields the geographic queries read."""
+    d = with_fields(data_lines(station_text).where(F.col("n_fields") >= 15),
+                    station_id=STATION_ID, zone_id=ZONE_ID, line_id=LINE_CODE, point=POINT)
+    return d.select("file_name", "line_no", "station_id", "zone_id", "line_id", "point")
+
+
 def station_grid_density(spark: SparkSession, root: str) -> DataFrame:
-    """Stations per 0.01-degree grid cell, with the line codes of those stations."""
-    st = _stations(spark, root)
-    stations = placed_stations(st, ["station_id"]).select(
+    """Stations per 0.01-degree grid cell, with the line codes of those stations.
+
+    The export is read once: its data lines are cut down to five short
+    fields (the polygons dropped) and materialised for both branches.
+    """
+    lines = cut_lineage(_point_lines(_stations(spark, root)))
+    stations = placed_stations(None, ["station_id"], lines).select(
         "station_id",
         (F.floor(F.col("lat") * 100) / 100).alias("cell_lat"),
         (F.floor(F.col("lon") * 100) / 100).alias("cell_lon"))
-    lines = (with_fields(data_lines(st).where(F.col("n_fields") >= 15), station_id=STATION_ID, line_id=LINE_CODE)
-             .select("station_id", "line_id").distinct())
+    codes_of = lines.select("station_id", "line_id").distinct()
     counts = stations.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("stations"))
-    codes = (stations.join(lines, "station_id").select("cell_lat", "cell_lon", "line_id").distinct()
+    codes = (stations.join(codes_of, "station_id").select("cell_lat", "cell_lon", "line_id").distinct()
              .groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("line_ids")))
     return (counts.join(codes, ["cell_lat", "cell_lon"], "left")
             .select("cell_lat", "cell_lon", "stations", F.coalesce("line_ids", F.lit(0)).alias("line_ids")))

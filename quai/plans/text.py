@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quai.functions.text import strip_tags
 from quai.functions.unicode import fold_accents, fold_text, nfc
 from quai.operators.feed import current_versions, disruption_occurrences
-from quai.sources.tables import FEED_PAGES, read_table
+from quai.sources.tables import FEED_PAGES, cut_lineage, read_table
 
 #: Default search term of the text search.
 DEFAULT_TERM = "ascenseurs"
@@ -61,7 +61,7 @@ def similar_disruption_titles(spark: SparkSession, root: str, threshold: float =
     sets = _word_sets(_current(spark, root, "title")).where(F.size("words") >= min_words)
     groups = sets.groupBy("words").agg(F.collect_list("id").alias("ids")).withColumn(
         "set_id", F.sha2(F.array_join("words", "\u0001"), 256))
-    groups = groups.select("set_id", "words", "ids", F.size("words").alias("n"))
+    groups = cut_lineage(groups.select("set_id", "words", "ids", F.size("words").alias("n")))
     freq = groups.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("df"))
     tokens = groups.select("set_id", "n", F.explode("words").alias("w")).join(freq, "w")
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
