@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from quai.functions.json import FEED_BODY, PAGINATION, numeric_total, parse_object, with_parsed
 from quai.functions.times import parse_feed_time
+from quai.sources.tables import cut_lineage
 
 FETCH_COLUMNS = ("fetch_id", "requested_at", "landed_at", "run_id", "url", "since",
                  "page_size", "start_page", "status", "body")
@@ -45,10 +46,9 @@ def once_per_fetch(rows: DataFrame, columns: list[str], limit: int = BROADCAST_R
     the repeated fetches are collapsed by :func:`latest_copy`. Beyond the
     limit, every row goes through :func:`latest_copy`.
     """
-    repeated = (rows.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("fetch_id").cache())
+    repeated = cut_lineage(rows.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_n"))
+                           .where(F.col("_n") > 1).select("fetch_id"))
     if repeated.count() > limit:
-        repeated.unpersist()
         return latest_copy(rows, columns)
     small = F.broadcast(repeated)
     single = rows.join(small, "fetch_id", "left_anti").select(*columns)

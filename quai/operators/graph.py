@@ -28,18 +28,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
 
     Min-label propagation: each round a node takes the smallest label among
     itself and its neighbours; it stops when no label changes. Rounds are
-    bounded by the graph diameter.
+    bounded by the graph diameter. Each round is cached, every few rounds
+    checkpointed, and the change test reads the materialised round.
     """
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
+    labels = nodes.select(F.col("node"), F.col("node").alias("label")).cache()
     for i in range(max_iter):
         offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
+            F.col("dst").alias("node"), "label", F.lit(False).alias("_own"))
+        mine = labels.select("node", "label", F.lit(True).alias("_own"))
+        new = mine.unionByName(offers).groupBy("node").agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("_own"), F.col("label"))).alias("_old"))
+        new = cut_lineage(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
+        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels.unpersist()
+        labels = new.drop("_old")
         if changed == 0:
             break
     return labels
