@@ -103,7 +103,7 @@ def effect_classifier_model(train: DataFrame):
         RegexTokenizer(inputCol="title", outputCol="tokens", pattern=r"[\p{L}\p{Nd}]+", gaps=False),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=1e-3, family="multinomial"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=10, regParam=1e-3, family="multinomial"),
     ])
     return indexer, pipeline.fit(indexer.transform(train))
 
