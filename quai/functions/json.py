@@ -118,25 +118,11 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.select("*", F.explode_outer(F.array(parsed)).alias(name))
 
 
-def json_array_elements(c: Column) -> Column:
-    """Elements of a JSON array text as JSON texts; NULL for non-arrays.
-
-    NULL, JSON ``null`` and non-array values give NULL. Malformed JSON also
-    gives NULL; use :func:`is_valid_json` to route such values aside.
-    """
-    return F.when(is_json_array_text(c), F.from_json(c, T.ArrayType(T.StringType())))
-
-
 def is_valid_json(c: Column) -> Column:
     """True when the text parses as JSON (NULL input gives NULL)."""
     return F.when(c.isNotNull(), F.try_parse_json(c).isNotNull())
 
 
-def is_json_null(c: Column) -> Column:
-    """True when the text is the JSON literal ``null``."""
-    return F.trim(c) == F.lit("null")
-
-
 def json_text(c: Column) -> Column:
     """Member text as published: the JSON ``null`` literal for an absent member."""
     return F.coalesce(c, F.lit("null"))

@@ -24,11 +24,6 @@ def parse_batch_stamp(c: Column) -> Column:
     return F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(BATCH_STAMP_FORMAT + "X"))
 
 
-def format_utc(c: Column, fmt: str) -> Column:
-    """Format an instant in UTC whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), fmt)
-
-
 def utc_day(c: Column) -> Column:
     """UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / (_MICROS_PER_SECOND * _SECONDS_PER_DAY)).cast("int"))

@@ -161,11 +161,6 @@ def effect_or_unknown(effect: str = "effect", severity_null: str = "severity_nul
     return F.when(F.col(severity_null), F.lit("UNKNOWN")).otherwise(F.col(effect))
 
 
-def line_mentions(df: DataFrame, refs: str = "line_refs") -> DataFrame:
-    """One row per (row, impacted line id)."""
-    return df.select("*", F.explode(refs).alias("line_ref"))
-
-
 def first_responses(pages: DataFrame) -> DataFrame:
     """Per run, its first response: start_page NULL, earliest requested_at, then smallest fetch_id.
 

@@ -21,11 +21,6 @@ def tables_root() -> str:
     return os.path.join(data_dir(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_root() -> str:
-    return os.path.join(data_dir(), "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="quai-tests-")

@@ -107,3 +107,10 @@ def test_station_clusters_laws(spark, workdir):
     cen = np.array([[lat[c == i].mean(), lon[c == i].mean()] for i in range(5)])
     d = (lat[:, None] - cen[None, :, 0]) ** 2 + (lon[:, None] - cen[None, :, 1]) ** 2
     assert (d.argmin(1) == c).all()
+
+
+def test_effect_classifier_held_out_accuracy(spark, tables_root):
+    predictions = text.effect_classifier(spark, tables_root).cache()
+    labels = {r.effect for r in predictions.where("effect IS NOT NULL AND NOT held_out").select("effect").distinct().collect()}
+    assert {r.predicted_effect for r in predictions.select("predicted_effect").distinct().collect()} <= labels
+    assert text.held_out_accuracy(predictions) >= 0.8
