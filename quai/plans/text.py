@@ -55,30 +55,30 @@ def similar_disruption_titles(spark: SparkSession, root: str, threshold: float =
     Exact all-pairs similarity join by prefix filtering: ids with identical
     word sets are grouped, each distinct set keeps only the rarest
     ``|s| - ceil(t * |s|) + 1`` of its words, and two sets can reach the
-    threshold only if their prefixes share a word. Candidates are then
-    verified exactly, so no pair is missed and none is wrong.
+    threshold only if their prefixes share a word. Prefix rows carry their
+    set's words, so candidates are verified inside the join and only true
+    pairs travel further: no pair is missed and none is wrong.
     """
     sets = _word_sets(_current(spark, root, "title")).where(F.size("words") >= min_words)
-    groups = sets.groupBy("words").agg(F.collect_list("id").alias("ids")).withColumn(
-        "set_id", F.sha2(F.array_join("words", "\u0001"), 256))
-    groups = cut_lineage(groups.select("set_id", "words", "ids", F.size("words").alias("n")))
+    groups = cut_lineage(sets.groupBy("words").agg(F.collect_list("id").alias("ids"))
+                         .select(F.monotonically_increasing_id().alias("set_id"), "words", "ids",
+                                 F.size("words").alias("n")))
     freq = groups.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("df"))
-    tokens = groups.select("set_id", "n", F.explode("words").alias("w")).join(freq, "w")
+    tokens = groups.select("set_id", "n", "words", F.explode("words").alias("w")).join(freq, "w")
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
-    ranked = tokens.select("set_id", "n", "w", F.row_number().over(
-        Window.partitionBy("set_id").orderBy("df", "w")).alias("_r"))
-    prefixes = ranked.where(F.col("_r") <= prefix_len).select("set_id", "n", "w")
-    a = prefixes.select(F.col("set_id").alias("sa"), F.col("n").alias("na"), "w")
-    b = prefixes.select(F.col("set_id").alias("sb"), F.col("n").alias("nb"), "w")
-    cand = (a.join(b, "w").where((F.col("sa") < F.col("sb")) &
-                                 (F.col("nb") >= F.col("na") * threshold) & (F.col("na") >= F.col("nb") * threshold))
-            .select("sa", "sb").distinct())
-    g = groups.select("set_id", "words", "ids")
-    pairs = (cand.join(g.toDF("sa", "wa", "ida"), "sa").join(g.toDF("sb", "wb", "idb"), "sb")
-             .withColumn("jaccard", F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb")))
-             .where(F.col("jaccard") >= threshold))
-    across = pairs.select(F.explode("ida").alias("x"), "idb", "jaccard").select(
-        "x", F.explode("idb").alias("y"), "jaccard")
+    ranked = tokens.withColumn("_r", F.row_number().over(Window.partitionBy("set_id").orderBy("df", "w")))
+    prefixes = ranked.where(F.col("_r") <= prefix_len).select("set_id", "n", "words", "w")
+    a = prefixes.select(F.col("set_id").alias("sa"), F.col("n").alias("na"), F.col("words").alias("wa"), "w")
+    b = prefixes.select(F.col("set_id").alias("sb"), F.col("n").alias("nb"), F.col("words").alias("wb"), "w")
+    common = F.size(F.array_intersect("wa", "wb"))
+    jac = common / (F.col("na") + F.col("nb") - common)
+    pairs = (a.join(b, "w").where((F.col("sa") < F.col("sb")) & (F.col("nb") >= F.col("na") * threshold)
+                                  & (F.col("na") >= F.col("nb") * threshold))
+             .select("sa", "sb", jac.alias("jaccard")).where(F.col("jaccard") >= threshold).distinct())
+    ids = groups.select("set_id", "ids")
+    across = (pairs.join(ids.toDF("sa", "ida"), "sa").join(ids.toDF("sb", "idb"), "sb")
+              .select(F.explode("ida").alias("x"), "idb", "jaccard")
+              .select("x", F.explode("idb").alias("y"), "jaccard"))
     within = groups.select(F.explode("ids").alias("x"), "ids").select(
         "x", F.explode("ids").alias("y"), F.lit(1.0).alias("jaccard")).where(F.col("x") < F.col("y"))
     both = across.unionByName(within)
