@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quai.functions.json import with_parsed
 from quai.functions.text import field, split_fields
 
 POINT, STATION_ID, STATION_NAME, ZONE_ID, ZONE_NAME = 0, 3, 4, 7, 8
@@ -43,9 +44,10 @@ def header_of(station_text: DataFrame) -> Column:
 def data_lines(station_text: DataFrame, header: Column | None = None) -> DataFrame:
     """Lines unequal to the header, with their split ``fields`` and ``n_fields``."""
     h = header_of(station_text) if header is None else header
-    return (station_text.where(F.col("line") != h)
-            .withColumn("fields", split_fields("line"))
-            .withColumn("n_fields", F.size("fields")))
+    # The split is pinned behind a boundary so that later filters on the
+    # fields do not re-split each line (lines may hold kilobyte polygons).
+    split = with_parsed(station_text.where(F.col("line") != h), "fields", split_fields("line"))
+    return split.withColumn("n_fields", F.size("fields"))
 
 
 def require_fields(df: DataFrame, minimum: int, job: str) -> DataFrame:
