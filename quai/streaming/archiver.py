@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,10 +81,11 @@ class Archiver:
         now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         if self.last_stamp is None:
             try:
-                prev = spark.read.parquet(self.manifest_path).agg(F.max("_stamp")).first()[0]
-            except Exception:
+                prev = spark.read.parquet(self.manifest_path).agg(F.max(F.unix_seconds("_stamp"))).first()[0]
+            except AnalysisException:
                 prev = None
-            self.last_stamp = prev.replace(tzinfo=dt.timezone.utc) if prev is not None and prev.tzinfo is None else prev
+            if prev is not None:
+                self.last_stamp = dt.datetime.fromtimestamp(prev, dt.timezone.utc)
         if self.last_stamp is not None and now <= self.last_stamp:
             now = self.last_stamp + dt.timedelta(seconds=1)
         return now
@@ -98,9 +100,9 @@ class Archiver:
              .partitionBy("topic", "document_id").text(self.objects_path))
             write_batch(named.select("topic", "document_id", "n_messages", "object_key", "members", "_stamp"),
                         batch_id, self.manifest_path)
-            last = named.agg(F.max("_stamp")).first()[0]
+            last = named.agg(F.max(F.unix_seconds("_stamp"))).first()[0]
             if last is not None:
-                self.last_stamp = last.replace(tzinfo=dt.timezone.utc) if last.tzinfo is None else last
+                self.last_stamp = dt.datetime.fromtimestamp(last, dt.timezone.utc)
             named.unpersist()
         finally:
             docs.unpersist()
