@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,31 +14,46 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^;"]*+)'
 WIDTH = 28
 
 
-def stage_station_files(station_text: DataFrame, target: str) -> None:
-    """Write each source file's lines, in order, as one text file under ``target``.
+def stage_station_files(station_text: DataFrame, target: str, lines_per_part: int | None = None) -> None:
+    """Write each source file's lines, in order, as text under ``target``.
 
-    The layout is ``target/file_name=<name>/part-*.txt``. Dynamic partition
-    overwrite replaces only the files being staged, so a re-run gives the
-    same files rather than a second copy and leaves other files in place.
+    By default each source becomes one file, ``target/file_name=<name>/part-*.txt``,
+    written by one task. With ``lines_per_part``, a source is cut into
+    ordered parts of that many lines, ``target/file_name=<name>/part=<k>/``,
+    written by as many tasks, so one huge source does not land on one task.
+    Dynamic partition overwrite replaces only what is being staged, so a
+    re-run gives the same files rather than a second copy.
     """
-    (station_text.select("file_name", "line_no", "line")
-     .repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", F.col("line").alias("value"))
+    rows = station_text.select("file_name", "line_no", "line")
+    keys = ["file_name"]
+    if lines_per_part:
+        rows = rows.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+        keys.append("part")
+    (rows.repartition(*keys).sortWithinPartitions(*keys, "line_no")
+     .select(*keys, F.col("line").alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").text(target))
+     .partitionBy(*keys).text(target))
 
 
 def read_staged_files(spark: SparkSession, target: str) -> DataFrame:
-    """Read staged station files back as (file_name, line_no, line).
+    """Read staged station files back as (file_name, line_no, line), with exact positions.
 
-    Each file is read whole so that line numbers are exact; the text
-    writer ends every line with a newline, so the last split piece is empty.
+    Each file (or part) is read whole; the text writer ends every line with
+    a newline, so the last split piece is empty. Positions of a parted
+    source continue across its parts in order.
     """
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("file_name", T.StringType())])
+    parted = "part" in spark.read.text(target).columns
+    # An explicit schema keeps names like '007' as text (inference would make them numbers).
+    schema = "value string, file_name string" + (", part bigint" if parted else "")
     files = spark.read.schema(schema).text(target, wholetext=True)
-    parts = files.select("file_name", F.split("value", "\n", -1).alias("_l"))
-    return parts.select("file_name", F.posexplode(F.slice("_l", 1, F.size("_l") - 1)).alias("line_no", "line")).select(
-        "file_name", F.col("line_no").cast("bigint").alias("line_no"), "line")
+    part = F.col("part") if parted else F.lit(0).cast("long")
+    pieces = files.select("file_name", part.alias("_part"), F.split("value", "\n", -1).alias("_l"))
+    pieces = pieces.withColumn("_l", F.slice("_l", 1, F.size("_l") - 1))
+    before = F.coalesce(F.sum(F.size("_l")).over(
+        Window.partitionBy("file_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offset = pieces.withColumn("_offset", before)
+    return offset.select("file_name", "_offset", F.posexplode("_l").alias("_i", "line")).select(
+        "file_name", (F.col("_offset") + F.col("_i")).cast("bigint").alias("line_no"), "line")
 
 
 def read_text_files(spark: SparkSession, uri: str) -> DataFrame:
