@@ -36,26 +36,31 @@ def _cells(df: DataFrame, size_m: float) -> DataFrame:
 def walking_transfers(spark: SparkSession, root: str, radius_m: float = 100.0) -> DataFrame:
     """Pairs of stations of different line codes and zones within ``radius_m`` of each other.
 
-    A grid join: each station is matched only against stations in its own
-    and the 26 neighbouring cells, then the exact distance is checked.
+    A grid join: each station is sent to its own cell and the 13 neighbouring
+    cells that come after it, so every pair of nearby stations meets exactly
+    once (same-cell pairs twice, one of which is dropped); the exact
+    distance is then checked and each pair is written in (station_id,
+    line_id) order.
     """
     st = placed_stations(read_table(spark, root, STATION_TEXT), ["station_id", "zone_id", "line_id"])
     st = cut_lineage(_cells(st.where(F.col("zone_id") != ""), radius_m))
-    offsets = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+    offsets = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1) if (i, j, k) >= (0, 0, 0)]
     shifted = F.explode(F.array(*[F.struct((F.col("c_x") + i).alias("c_x"), (F.col("c_y") + j).alias("c_y"),
-                                           (F.col("c_z") + k).alias("c_z")) for i, j, k in offsets]))
-    a = st.select(F.col("station_id").alias("station_a"), F.col("line_id").alias("line_a"),
-                  F.col("zone_id").alias("zone_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
-                  shifted.alias("cell")).select("*", "cell.*").drop("cell")
-    b = st.select(F.col("station_id").alias("station_b"), F.col("line_id").alias("line_b"),
-                  F.col("zone_id").alias("zone_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"),
-                  "c_x", "c_y", "c_z")
+                                           (F.col("c_z") + k).alias("c_z"), F.lit((i, j, k) == (0, 0, 0)).alias("own"))
+                                  for i, j, k in offsets]))
+    a = st.select(F.struct(F.col("station_id").alias("s"), F.col("line_id").alias("l"), F.col("zone_id").alias("z"),
+                           "lat", "lon").alias("a"), shifted.alias("cell")).select("a", "cell.*")
+    b = st.select(F.struct(F.col("station_id").alias("s"), F.col("line_id").alias("l"), F.col("zone_id").alias("z"),
+                           "lat", "lon").alias("b"), "c_x", "c_y", "c_z")
     pairs = a.join(b, ["c_x", "c_y", "c_z"]).where(
-        (F.struct("station_a", "line_a") < F.struct("station_b", "line_b"))
-        & (F.col("line_a") != F.col("line_b")) & (F.col("zone_a") != F.col("zone_b")))
-    d = haversine_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
-    return pairs.withColumn("distance_m", d).where(F.col("distance_m") <= radius_m).select(
-        "station_a", "line_a", "zone_a", "station_b", "line_b", "zone_b", "distance_m")
+        (F.col("a.l") != F.col("b.l")) & (F.col("a.z") != F.col("b.z"))
+        & (~F.col("own") | (F.struct("a.s", "a.l") < F.struct("b.s", "b.l"))))
+    d = haversine_m(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))
+    near = pairs.withColumn("distance_m", d).where(F.col("distance_m") <= radius_m).select(
+        F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"), "distance_m")
+    return near.select(F.col("x.s").alias("station_a"), F.col("x.l").alias("line_a"), F.col("x.z").alias("zone_a"),
+                       F.col("y.s").alias("station_b"), F.col("y.l").alias("line_b"), F.col("y.z").alias("zone_b"),
+                       "distance_m")
 
 
 def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
