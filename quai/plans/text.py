@@ -49,7 +49,7 @@ def _word_sets(titles: DataFrame) -> DataFrame:
 
 
 def similar_disruption_titles(spark: SparkSession, root: str, threshold: float = 0.8,
-                              min_words: int = 3) -> DataFrame:
+                              min_words: int = 3, salt_size: int = 256) -> DataFrame:
     """Pairs of disruptions whose title word sets have Jaccard similarity >= ``threshold``.
 
     Exact all-pairs similarity join by prefix filtering: ids with identical
@@ -68,11 +68,18 @@ def similar_disruption_titles(spark: SparkSession, root: str, threshold: float =
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
     ranked = tokens.withColumn("_r", F.row_number().over(Window.partitionBy("set_id").orderBy("df", "w")))
     prefixes = ranked.where(F.col("_r") <= prefix_len).select("set_id", "n", "words", "w")
-    a = prefixes.select(F.col("set_id").alias("sa"), F.col("n").alias("na"), F.col("words").alias("wa"), "w")
-    b = prefixes.select(F.col("set_id").alias("sb"), F.col("n").alias("nb"), F.col("words").alias("wb"), "w")
+    # A word in many prefixes would put a quadratic candidate list on one
+    # key: split it into buckets of about ``salt_size`` sets, replicating the
+    # other side per bucket, so each candidate pair still meets exactly once.
+    buckets = prefixes.groupBy("w").agg(F.ceil(F.count(F.lit(1)) / F.lit(salt_size)).alias("_k"))
+    salted = prefixes.join(buckets, "w")
+    a = salted.select(F.col("set_id").alias("sa"), F.col("n").alias("na"), F.col("words").alias("wa"), "w",
+                      F.pmod(F.col("set_id"), F.col("_k")).alias("_salt"))
+    b = salted.select(F.col("set_id").alias("sb"), F.col("n").alias("nb"), F.col("words").alias("wb"), "w",
+                      F.explode(F.sequence(F.lit(0).cast("long"), F.col("_k") - 1)).alias("_salt"))
     common = F.size(F.array_intersect("wa", "wb"))
     jac = common / (F.col("na") + F.col("nb") - common)
-    pairs = (a.join(b, "w").where((F.col("sa") < F.col("sb")) & (F.col("nb") >= F.col("na") * threshold)
+    pairs = (a.join(b, ["w", "_salt"]).where((F.col("sa") < F.col("sb")) & (F.col("nb") >= F.col("na") * threshold)
                                   & (F.col("na") >= F.col("nb") * threshold))
              .select("sa", "sb", jac.alias("jaccard")).where(F.col("jaccard") >= threshold).distinct())
     ids = groups.select("set_id", "ids")

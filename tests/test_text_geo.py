@@ -114,3 +114,9 @@ def test_effect_classifier_held_out_accuracy(spark, tables_root):
     labels = {r.effect for r in predictions.where("effect IS NOT NULL AND NOT held_out").select("effect").distinct().collect()}
     assert {r.predicted_effect for r in predictions.select("predicted_effect").distinct().collect()} <= labels
     assert text.held_out_accuracy(predictions) >= 0.8
+
+
+def test_similar_titles_salting_changes_nothing(spark, notices):
+    plain = sorted(tuple(r) for r in text.similar_disruption_titles(spark, notices).collect())
+    salted = sorted(tuple(r) for r in text.similar_disruption_titles(spark, notices, salt_size=1).collect())
+    assert plain == salted and plain
