@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 #: Pages from which a node's entropy counts.
 LEAST_PAGES = 200
 #: Share of the largest possible entropy below which a container is left out.
-LEAST_IMPORTANCE = 0.45
+LEAST_IMPORTANCE = 0.75
 
 #: Elements whose contents are never running text.
 HIDDEN = ("script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "math", "textarea")
 #: Elements that HTML defines for something other than the main content.
 APART = {"nav", "header", "footer", "aside", "form", "dialog", "menu", "button", "select", "option", "fieldset",
          "figcaption", "label"}
+#: Words in a class or id that say the same of any container.
+APART_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
+cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo promotion related share
+sharing sidebar social sponsor sponsored subscribe widget""".split())
 #: Elements that HTML defines for the main content; entropy does not remove them.
 MAIN = {"article", "main", "body", "html"}
 #: Container elements: the nodes of the style tree.
@@ -76,6 +80,13 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
+def set_apart(element: str) -> bool:
+    """Whether an element of a path says itself that it is not main content."""
+    name, *names = element.split(" ")
+    return name in APART or name not in MAIN and any(
+        not APART_NAMES.isdisjoint(re.split(r"[-_]+|(?<=[a-z])(?=[A-Z])", n)) or n.lower() in APART_NAMES for n in names)
+
+
 def host_of(url: Column) -> Column:
     """Lower-case host of a URL; empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
@@ -147,7 +158,7 @@ def _kept(html: str | None, low: frozenset[str]) -> str:
     for path, text in blocks(html):
         if path not in verdicts:
             verdicts[path] = not any(
-                path[d].split(" ")[0] in APART or "/".join(path[: d + 1]) in low for d in range(len(path)))
+                set_apart(path[d]) or "/".join(path[: d + 1]) in low for d in range(len(path)))
         if verdicts[path]:
             out.append(text)
     return "\n".join(out)

@@ -19,6 +19,8 @@ from quai.sources.tables import cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
+#: Labelled documents that rules are learned from, at most.
+LABELLED_DOCUMENTS = 20_000
 #: Words in the windows whose repetition is counted.
 WINDOW = 3
 #: Thresholds tried for each feature.
@@ -80,11 +82,13 @@ def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
         repeated_words(w).alias("n_repeat_words")))
     by_line = bound(lines, lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
-    return docs.select(
-        *keep, counts.alias("_words"), by_line.alias("_lines"),
+    counted = F.struct(
+        counts.alias("words"), by_line.alias("lines"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"),
-    ).select(*keep, "_words.*", "_lines.*", "n_symbols", "n_capitals")
+        F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"))
+    # The generator keeps the optimiser from copying the counts into later filters.
+    return docs.select(*keep, F.explode_outer(F.array(counted)).alias("_counted")).select(
+        *keep, "_counted.words.*", "_counted.lines.*", "_counted.n_symbols", "_counted.n_capitals")
 
 
 def base_failed() -> Column:
@@ -113,16 +117,18 @@ def holds(rule: list[Condition]) -> Column:
     return out
 
 
-def learn_rules(statistics: DataFrame, labels: DataFrame) -> list[list[Condition]]:
+def learn_rules(docs: DataFrame, labels: DataFrame) -> list[list[Condition]]:
     """Ordered rules that reject documents, from labels (doc_id, quality 0 or 1).
 
-    Documents that the fixed rule rejects, and rows with a null label, teach
-    nothing. Without low-quality examples there are no rules.
+    Learns from up to LABELLED_DOCUMENTS labels, drawn by hash. Documents that the
+    fixed rule rejects and rows with a null label teach nothing. Without examples
+    of both kinds there are no rules.
     """
-    rows = cut_lineage(
-        statistics.where(~base_failed()).join(labels.where(F.col("quality").isNotNull()).select("doc_id", "quality"), "doc_id")
-        .select("quality", F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("_part"), "n_words", "n_lines", "word_chars",
-                "n_symbols", "n_capitals", "n_repeat_words", "n_dup_lines"))
+    sample = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id")
+              .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id")).limit(LABELLED_DOCUMENTS))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = cut_lineage(text_statistics(labelled, ["doc_id", "quality"]).where(~base_failed())
+                       .withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(3))))
     shares = [i / (THRESHOLDS + 1) for i in range(1, THRESHOLDS + 1)]
     names = list(FEATURES)
     # Half of the thresholds come from each class, so that rare values of either are told apart.
@@ -198,14 +204,14 @@ def rejection(rules: list[list[Condition]]) -> Column:
     return out
 
 
-def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
     """Statistics of every document, with ``base_failed``, ``kept`` and the ``reason`` of a rejection.
 
-    Learns from ``labels`` and applies the rules to all documents. Null and empty
-    texts fail the fixed rule. A null doc_id has no label and is judged like any
-    other row; repeated rows are judged alike; an empty table stays empty.
+    Learns from ``labels`` and applies the rules to all documents; the columns in
+    ``keep`` stay. Null and empty texts fail the fixed rule. A null doc_id has no
+    label and is judged like any other row; repeated rows are judged alike; an
+    empty table stays empty.
     """
-    statistics = cut_lineage(text_statistics(docs, ["doc_id"]))
-    reason = rejection(learn_rules(statistics, labels.dropDuplicates(["doc_id"])))
-    return (statistics.withColumn("base_failed", base_failed()).withColumn("reason", reason)
-            .withColumn("kept", F.col("reason").isNull()))
+    rules = learn_rules(docs, labels)
+    return (text_statistics(docs, keep).withColumn("base_failed", base_failed())
+            .withColumn("reason", rejection(rules)).withColumn("kept", F.col("reason").isNull()))
