@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Groups for each shuffle partition: more than one evens out what partitions receive.
-GROUPS_PER_PARTITION = 4
+GROUPS_PER_PARTITION = 2
 
 
 def group_starts(df: DataFrame, column: str) -> list:
