@@ -18,15 +18,15 @@ import numpy as np
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from quai.llm.words import split_words, utf8
+from quai.llm.words import portions, split_words, utf8
 
 NO_RANK = np.iinfo(np.int32).max
 #: Words remembered by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 3_000_000
+REMEMBERED_WORDS = 1_000_000
+#: Lower-case pieces remembered beside them, from which new words are put together.
+REMEMBERED_PIECES = 200_000
 #: Words merged together: their symbols stay in the processor's cache.
 MERGED_TOGETHER = 8192
-#: Bytes of text encoded together.
-BATCH_BYTES = 4 << 20
 
 
 def byte_letters() -> list[str]:
@@ -180,6 +180,8 @@ class WordEncoder:
         return out
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        if len(self.piece_ids) > REMEMBERED_PIECES:
+            self.piece_ids = {}
         parts = [[w] if w.isascii() and w.isalpha() and w.islower() else self._parts(w) for w in words]
         new = sorted({p for ps in parts for p in ps} - self.piece_ids.keys() - self.special.keys(), key=len)
         for i in range(0, len(new), MERGED_TOGETHER):
@@ -197,14 +199,7 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Token ids of each text as an array; a null text has none."""
-        out: list[np.ndarray] = []
-        raw, start, size = utf8(texts), 0, 0
-        for i, text in enumerate(raw):
-            size += len(text)
-            if size >= BATCH_BYTES or i + 1 == len(raw):
-                out += self._encode(raw[start : i + 1])
-                start, size = i + 1, 0
-        return out
+        return [ids for part in portions(texts) for ids in self._encode(utf8(part))]
 
     def _encode(self, raw: list[bytes]) -> list[np.ndarray]:
         words = split_words(raw)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quai.llm.words import Words, inside, runs, split_words, utf8
+from quai.llm.words import portions, runs, split_words, utf8
 from quai.operators.graph import both_directions, connected_components
 from quai.sources.tables import cut_lineage
 
@@ -36,13 +36,14 @@ BLOCK = 1024
 
 def shingle_sets(texts, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text, in lower case; all words if there are fewer."""
-    words = split_words(utf8(texts, lower=True))
-    hashes, whole = runs(words.hashes, size), inside(words, size)
-    for start, stop in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
-        if stop - start >= size:
-            yield np.unique(hashes[start : stop - size + 1])
-        else:
-            yield runs(words.hashes[start:stop], stop - start) if stop > start else words.hashes[:0]
+    for part in portions(texts):
+        words = split_words(utf8(part, lower=True))
+        hashes = runs(words.hashes, size)
+        for start, stop in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
+            if stop - start >= size:
+                yield np.unique(hashes[start : stop - size + 1])
+            else:
+                yield runs(words.hashes[start:stop], stop - start) if stop > start else words.hashes[:0]
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quai.llm.words import WORDS_AND_MARKS, runs, split_words, utf8
+from quai.llm.words import WORDS_AND_MARKS, portions, runs, split_words, utf8
 from quai.sources.tables import cut_lineage
 
 #: Classes of word and word-pair hashes.
@@ -31,10 +31,11 @@ CLOSE = 10_000
 
 def features(texts) -> Iterator[np.ndarray]:
     """Buckets of the words and word pairs of each text; runs of punctuation are words."""
-    words = split_words(utf8(texts, lower=True), WORDS_AND_MARKS)
-    single, pairs = (h >> np.uint64(48) for h in (words.hashes, runs(words.hashes, 2)))
-    for start, stop in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
-        yield np.concatenate((single[start:stop], pairs[start : max(stop - 1, start)])).astype(np.int64)
+    for part in portions(texts):
+        words = split_words(utf8(part, lower=True), WORDS_AND_MARKS)
+        single, pairs = (h >> np.uint64(48) for h in (words.hashes, runs(words.hashes, 2)))
+        for start, stop in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
+            yield np.concatenate((single[start:stop], pairs[start : max(stop - 1, start)])).astype(np.int64)
 
 
 def bucket_counts(docs: DataFrame) -> np.ndarray:

@@ -15,6 +15,8 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 #: Texts are hashed in slices of about this many bytes, which bounds the work arrays.
 SLICE_BYTES = 1 << 20
+#: Texts that a task works on together have about this many characters.
+PORTION_CHARACTERS = 2 << 20
 
 #: Kind of each byte: 0 for white space. A word is a run of bytes of one other kind.
 WORDS = np.ones(256, dtype=np.uint8)
@@ -68,6 +70,19 @@ def _slices(texts: Sequence[bytes]) -> Iterator[Sequence[bytes]]:
         yield texts[start:]
 
 
+def portions(texts: Sequence[str | None]) -> Iterator[list[str | None]]:
+    """Consecutive lists of texts, so that work arrays stay small however large a batch is."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text) if isinstance(text, str) else 0
+        if size >= PORTION_CHARACTERS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def utf8(texts, lower: bool = False) -> list[bytes]:
     """UTF-8 bytes of texts, a null text as an empty one; ``lower`` changes only A to Z."""
     out = [t.encode() if isinstance(t, str) else b"" for t in texts]
