@@ -12,6 +12,8 @@ have in common estimates how much of their texts is the same.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -91,9 +93,24 @@ class PrefixHashes:
         return f"{self.length:x}:{int(whole[0]):016x}:{low[:KEPT].astype('>u8').tobytes().hex()}"
 
 
+#: Fingerprints that a Python worker remembers, by the texts' digests.
+REMEMBERED = 20_000
+_remembered: dict[bytes, str] = {}
+
+
+def fingerprint_of(text: str | None) -> str:
+    """Fingerprint of one text; those of recent texts, such as a neighbour's, are remembered."""
+    digest = blake2b((text or "").encode("utf-8", "replace"), digest_size=16).digest()
+    if digest not in _remembered:
+        if len(_remembered) >= REMEMBERED:
+            _remembered.clear()
+        _remembered[digest] = PrefixHashes(text).fingerprint()
+    return _remembered[digest]
+
+
 @F.pandas_udf(T.StringType())
 def _fingerprint(texts: pd.Series) -> pd.Series:
-    return pd.Series([PrefixHashes(t).fingerprint() for t in texts], dtype=object)
+    return pd.Series([fingerprint_of(t) for t in texts], dtype=object)
 
 
 def fingerprint(text: Column) -> Column:
@@ -107,20 +124,25 @@ def common_prefix(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series([PrefixHashes(a).common_extension(0, PrefixHashes(b), 0) for a, b in zip(one, other)], dtype="int64")
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Estimated share of two texts that is the same, from 0 to 1, by their fingerprints.
+def shared_part(one: str, other: str) -> float:
+    """Estimated share of spans that two fingerprinted texts have in common.
 
     Of the smallest spans of both together, J is the part that both have; the
-    texts then share 2J / (1 + J) of their spans. Null if either is null.
+    texts then share 2J / (1 + J) of their spans.
     """
-    spans = lambda x: F.transform(F.sequence(F.lit(0), F.greatest(F.length(x) / 16 - 1, F.lit(0)).cast("int")),
-                                  lambda i: x.substr(i * 16 + 1, F.lit(16)))
-    a, b = (F.split(x, ":")[2] for x in (one, other))
+    if one == other:
+        return 1.0
+    a, b = (np.frombuffer(bytes.fromhex(x.rpartition(":")[2]), dtype=">u8") for x in (one, other))
+    spans, counts = np.unique(np.concatenate((a, b)), return_counts=True)
+    part = (counts[:KEPT] == 2).mean()
+    return float(2 * part / (1 + part))
+
 
-    def shared(both: Column) -> Column:
-        least = F.slice(F.array_sort(F.array_union(both["a"], both["b"])), 1, KEPT)
-        part = F.size(F.array_intersect(least, F.array_intersect(both["a"], both["b"]))) / F.size(least)
-        return 2 * part / (1 + part)
+@F.pandas_udf(T.DoubleType())
+def _likeness(one: pd.Series, other: pd.Series) -> pd.Series:
+    return pd.Series([None if a is None or b is None else shared_part(a, b) for a, b in zip(one, other)], dtype="float64")
 
-    estimate = F.transform(F.array(F.struct(spans(a).alias("a"), spans(b).alias("b"))), shared)[0]
-    return F.when(one == other, F.lit(1.0)).when(one.isNotNull() & other.isNotNull(), estimate)
+
+def likeness(one: Column, other: Column) -> Column:
+    """Estimated share of two texts that is the same, from 0 to 1, by their fingerprints; null if either is null."""
+    return _likeness(one, other)
