@@ -118,9 +118,20 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.select("*", F.explode_outer(F.array(parsed)).alias(name))
 
 
+#: Texts from this size on may be too large for Spark's VARIANT, which then reads as NULL.
+LARGE_JSON_BYTES = 16 << 20
+
+
+def parse_variant(c: Column) -> Column:
+    """JSON text as VARIANT, NULL when malformed; the job fails on a text too large to tell."""
+    too_large = F.raise_error(F.format_string("a JSON text of %d bytes does not parse: too large or malformed",
+                                              F.octet_length(c))).cast("variant")
+    return F.coalesce(F.try_parse_json(c), F.when(F.octet_length(c) >= LARGE_JSON_BYTES, too_large))
+
+
 def is_valid_json(c: Column) -> Column:
     """True when the text parses as JSON (NULL input gives NULL)."""
-    return F.when(c.isNotNull(), F.try_parse_json(c).isNotNull())
+    return F.when(c.isNotNull(), parse_variant(c).isNotNull())
 
 
 def json_text(c: Column) -> Column:

@@ -28,6 +28,13 @@ def load_summary(pages: DataFrame) -> DataFrame:
     return occ.groupBy("id").agg(best, F.collect_set("updated_at").alias("versions"))
 
 
+def load_name(pages: DataFrame) -> str:
+    """A name for a load that follows from the fetches in it."""
+    fetches = pages.select("fetch_id").distinct()
+    n, digest = fetches.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("fetch_id")), F.lit(0))).first()
+    return f"{n}-{digest & (1 << 64) - 1:016x}"
+
+
 def apply_load(pages: DataFrame, table: str, load_id: str) -> None:
     """Merge one load into the table; applying the same load id again changes nothing."""
     (load_summary(pages).withColumn("load_id", F.lit(load_id))

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from quai.functions.json import FEED_BODY, PAGINATION, numeric_total, parse_object, with_parsed
 from quai.functions.times import parse_feed_time
-from quai.sources.tables import cut_lineage
 
 FETCH_COLUMNS = ("fetch_id", "requested_at", "landed_at", "run_id", "url", "since",
                  "page_size", "start_page", "status", "body")
@@ -33,27 +32,17 @@ def latest_copy(pages: DataFrame, columns: list[str] | tuple[str, ...] = FETCH_C
             .select("fetch_id", *[F.col(f"_c.{c}").alias(c) for c in columns if c != "fetch_id"]))
 
 
-#: Largest number of repeated fetch ids broadcast when collapsing landed copies.
-BROADCAST_REPEATS_LIMIT = 1_000_000
+def once_per_fetch(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per ``fetch_id`` (the latest landing) without sorting every row.
 
-
-def once_per_fetch(rows: DataFrame, columns: list[str], limit: int = BROADCAST_REPEATS_LIMIT) -> DataFrame:
-    """One row per ``fetch_id`` (the latest landing) without shuffling every row.
-
-    Only the fetch ids are aggregated first. When at most ``limit`` ids are
-    landed more than once (counted before anything is broadcast), that set
-    is broadcast: rows of fetches landed once pass straight through, and only
-    the repeated fetches are collapsed by :func:`latest_copy`. Beyond the
-    limit, every row goes through :func:`latest_copy`.
+    Only the fetch ids are counted first. Rows of fetches landed once pass
+    straight through, and the repeated ones are collapsed by
+    :func:`latest_copy`. Spark chooses the join by the measured size of the
+    repeated ids.
     """
-    repeated = cut_lineage(rows.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_n"))
-                           .where(F.col("_n") > 1).select("fetch_id"))
-    if repeated.count() > limit:
-        return latest_copy(rows, columns)
-    small = F.broadcast(repeated)
-    single = rows.join(small, "fetch_id", "left_anti").select(*columns)
-    collapsed = latest_copy(rows.join(small, "fetch_id", "left_semi"), columns)
-    return single.unionByName(collapsed)
+    repeated = rows.groupBy("fetch_id").count().where("count > 1").select("fetch_id")
+    single = rows.join(repeated, "fetch_id", "left_anti").select(*columns)
+    return single.unionByName(latest_copy(rows.join(repeated, "fetch_id", "left_semi"), columns))
 
 
 def ok_bodies(pages: DataFrame, schema: T.StructType = FEED_BODY, extra: tuple[str, ...] = (),

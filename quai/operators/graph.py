@@ -43,8 +43,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         labels.unpersist()
         labels = new.drop("_old")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components still change after {max_iter} rounds")
 
 
 def bfs_distances(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -100,6 +100,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks.unpersist()
         ranks = new
         if delta < tol:
-            break
-    edges.unpersist()
-    return ranks.select("node", "pr")
+            edges.unpersist()
+            return ranks.select("node", "pr")
+    raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")

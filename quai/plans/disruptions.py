@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quai.functions.times import floor_to, hours_between, parse_feed_time, seconds_between, utc_day
-from quai.operators.current_table import apply_load, load_summary, merge_loads, read_current
+from quai.operators.current_table import apply_load, load_name, read_current
 from quai.operators.feed import current_versions, disruption_occurrences, effect_or_unknown
 from quai.operators.intervals import (
     chain_segments, day_pieces, peak_concurrency, stitch_days, union_by_day,
 )
 from quai.operators.ranking import rank_desc
-from quai.sources.tables import FEED_PAGES, LINE_CATALOG, cut_lineage, read_table
+from quai.sources.tables import FEED_PAGES, LINE_CATALOG, cut_lineage, read_table, scratch_path
 
 #: Default instant for the in-force listing.
 DEFAULT_ACTIVE_AT = dt.datetime(2026, 4, 15, 8, 0, 0, tzinfo=dt.timezone.utc)
@@ -57,15 +57,15 @@ def disruption_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def disruption_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """The current-disruptions table after merging all landed pages as one load.
+    """Merge the landed pages into a current-disruptions table and return that table.
 
-    With ``table``, the load is merged into that table (see
-    :mod:`quai.operators.current_table`) and the merged table is returned.
+    A load is known by the fetches it holds, so different loads add up in any
+    order and the same load changes nothing when it is merged again. Without
+    ``table``, a new table is started in the shared checkpoint folder.
     """
     pages = read_table(spark, root, FEED_PAGES)
-    if table is None:
-        return merge_loads(load_summary(pages))
-    apply_load(pages, table, "all")
+    table = table or scratch_path(spark, "current-disruptions")
+    apply_load(pages, table, load_name(pages))
     return read_current(spark, table)
 
 

@@ -97,7 +97,7 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 1, max_rounds: int
         if new == centres:
             return assigned.drop("_dist")
         centres = new
-    return _assign(points, centres).drop("_dist")
+    raise RuntimeError(f"cluster centres still move after {max_rounds} rounds")
 
 
 def station_clusters(spark: SparkSession, root: str, k: int = 50) -> DataFrame:

@@ -30,8 +30,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     warehouse (shared storage on a cluster) is used. Never a machine-local
     temporary folder.
     """
+    default = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quai_checkpoints"
     root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quai_checkpoints")
+            or default)
+    alone = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
+    if root == default and not alone and ":" not in root.removeprefix("file:"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return root.rstrip("/")
 
 

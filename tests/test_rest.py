@@ -1,45 +1,63 @@
-"""The HTTP source over a file mirror of made-up responses (no server is started)."""
+"""The HTTP source with made-up transports (nothing is sent over a network)."""
 
 from __future__ import annotations
 
 import json
 import os
 
-from quai.sources.rest import build_url, fetch_one, mirror_file, paged_fetch
+import pytest
 
+from quai.sources.rest import MOST_PAGES, build_url, fetch_one, http_get, land, paged_fetch
 
-def _mirror(base, url_tail, body):
-    path = mirror_file(base + url_tail)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as f:
-        f.write(json.dumps(body))
+BASE, ENDPOINT = "https://feed.invalid/v2", "line_reports/line_reports"
+SINCE = {"since": "20260301T070000", "count": 100}
 
 
-def test_paged_fetch_plans_from_first_page(spark, workdir):
-    base = "file://" + workdir + "/v2"
-    ep = "line_reports/line_reports"
-    q = "?since=20260301T070000&count=100"
-    _mirror(base, f"/{ep}{q}", {"pagination": {"total_result": "250"}, "line_reports": [{}] * 100})
-    _mirror(base, f"/{ep}{q}&start_page=1", {"pagination": {"total_result": 250}, "line_reports": [{}] * 100})
-    # page 2 missing from the mirror: answered 404 and landed as such
-    rows = paged_fetch(spark, base, "20260301T070000", run_id=4, count=100).collect()
-    got = sorted((r.start_page if r.start_page is not None else -1, r.status) for r in rows)
-    assert got == [(-1, 200), (1, 200), (2, 404)]
-    assert all(r.url == build_url(base, ep, {"since": "20260301T070000", "count": 100}) +
-               ("" if r.start_page is None else f"&start_page={r.start_page}") for r in rows)
+def answers(total):
+    def transport(url, headers, timeout):
+        if headers != {"apiKey": "made-up"}:
+            return 401, "no key"
+        return (404, "not found") if url.endswith("start_page=2") else (
+            200, json.dumps({"pagination": {"total_result": total}}))
+
+    return transport
+
+
+def test_paged_fetch_plans_from_first_page_and_lands_once(spark, workdir):
+    fetched = paged_fetch(spark, BASE, SINCE["since"], run_id=4, api_key="made-up", transport=answers("250"), retries=0)
+    for _ in range(2):  # a repeated landing replaces the run
+        land(fetched, workdir + "/landed")
+    rows = spark.read.parquet(workdir + "/landed").collect()
+    assert sorted((r.start_page or 0, r.status) for r in rows) == [(0, 200), (1, 200), (2, 404)]
+    first = build_url(BASE, ENDPOINT, SINCE)
+    assert {r.url for r in rows} == {first, first + "&start_page=1", first + "&start_page=2"}
     assert len({r.fetch_id for r in rows}) == 3
 
 
-def test_failed_first_page_plans_nothing(spark, workdir):
-    rows = paged_fetch(spark, "file://" + workdir + "/none", "20260301T070000", run_id=1).collect()
-    assert [(r.start_page, r.status) for r in rows] == [(None, 404)]
+def test_failed_first_page_plans_nothing(spark):
+    rows = paged_fetch(spark, BASE, SINCE["since"], run_id=1, transport=answers(250)).collect()
+    assert [(r.start_page, r.status) for r in rows] == [(None, 401)]
+
+
+def test_a_run_with_too_many_pages_fails(spark):
+    with pytest.raises(ValueError, match="share fetch ids"):
+        paged_fetch(spark, BASE, SINCE["since"], run_id=1, api_key="made-up", transport=answers(100 * MOST_PAGES))
+
+
+def test_passing_errors_are_tried_again():
+    left = [TimeoutError(), (429, "slow down"), (200, "ok")]
 
+    def transport(url, headers, timeout):
+        answer = left.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        return answer
 
-def test_fetch_one_file_transport(workdir):
-    base = "file://" + workdir
-    _mirror(base, "/a/b", {"x": 1})
-    assert fetch_one(base + "/a/b") == (200, '{"x": 1}')
-    assert fetch_one(base + "/a/c")[0] == 404
+    assert fetch_one("https://feed.invalid", backoff=0, transport=transport) == (200, "ok")
+    left = [TimeoutError()] * 2
+    assert fetch_one("https://feed.invalid", retries=1, backoff=0, transport=transport) == (None, None)
+    with pytest.raises(ValueError):
+        http_get("file:///etc/hosts", {}, 1)
 
 
 def test_read_text_files_line_numbers(spark, workdir):
