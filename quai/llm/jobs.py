@@ -15,7 +15,7 @@ from quai.llm.quality import judged
 from quai.llm.repeats import without_repeats
 from quai.llm.resampling import resampled
 from quai.llm.shards import interleaved_shards
-from quai.llm.tokens import with_decoded_text, with_token_ids
+from quai.llm.tokens import with_token_ids
 from quai.sources.tables import read_table
 
 #: Share of the corpus that resampling draws.
@@ -83,7 +83,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text they decode to."""
-    encoded = with_token_ids(read_table(spark, tables, "documents").select("doc_id", "text"), vocabulary())
-    return with_decoded_text(encoded, vocabulary()).select(
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return with_token_ids(docs, vocabulary(), decoded="decoded").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

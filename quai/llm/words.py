@@ -75,7 +75,7 @@ def portions(texts: Sequence[str | None]) -> Iterator[list[str | None]]:
     part, size = [], 0
     for text in texts:
         part.append(text)
-        size += len(text) if isinstance(text, str) else 0
+        size += len(text) if text else 0
         if size >= PORTION_CHARACTERS:
             yield part
             part, size = [], 0

@@ -90,10 +90,10 @@ def test_near_duplicates_match_brute_force(docs, texts):
 
 def test_tokens_match_the_tokenizers_library(docs, vocabulary):
     library = Tokenizer.from_file(vocabulary)
-    for row in with_decoded_text(with_token_ids(docs, vocabulary), vocabulary).collect():
+    for row in with_decoded_text(with_token_ids(docs, vocabulary, decoded="at_once"), vocabulary).collect():
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["ids"], dtype="<u4").tolist() == ids
-        assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
+        assert row["decoded"] == row["at_once"] == library.decode(ids, skip_special_tokens=False)
 
 
 def test_packing_places_every_token_once(docs, vocabulary):
