@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_DAY = 86_400
 
 
+def feed_stamp(instant: dt.datetime) -> str:
+    """An instant as the feed's ``since`` parameter, in UTC (a naive one is taken as UTC)."""
+    utc = instant if instant.tzinfo is None else instant.astimezone(dt.timezone.utc)
+    return utc.strftime("%Y%m%dT%H%M%S")
+
+
 def parse_feed_time(c: Column) -> Column:
     """Parse a ``yyyyMMdd'T'HHmmss`` string as a UTC instant (NULL if malformed)."""
     return F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(FEED_TIME_FORMAT + "X"))

@@ -6,10 +6,15 @@ quarantine) as Parquet, or publishes messages, and returns what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quai.functions.times import feed_stamp
 from quai.plans import archive, feed, stations, topics
-from quai.sources.tables import FEED_PAGES, read_table
+from quai.sources.rest import Transport, http_get, land, paged_fetch
+from quai.sources.tables import FEED_PAGES, read_table, table_path
 from quai.sources.topics import publish
 
 
@@ -17,6 +22,23 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def ingest_feed(spark: SparkSession, base_url: str, since: dt.datetime, run_id: int, root: str, topics_target: str,
+                api_key: str | None = None, count: int = 100, bootstrap_servers: str | None = None,
+                transport: Transport = http_get) -> DataFrame:
+    """Fetch all pages changed since an instant, land them and publish their messages.
+
+    Every response is landed in ``feed_pages`` under ``root`` before anything
+    is published, so a failed run can be inspected; running it again replaces
+    its pages, and its messages in a topic folder. Returns the landed pages.
+    """
+    pages = paged_fetch(spark, base_url, feed_stamp(since), run_id, count, api_key=api_key, transport=transport)
+    target = table_path(root, FEED_PAGES)
+    land(pages, target)
+    landed = spark.read.schema(pages.schema).parquet(target).where(F.col("run_id") == run_id)
+    publish(feed.topic_messages(landed), topics_target, bootstrap_servers)
+    return landed
+
+
 def publish_feed(spark: SparkSession, root: str, topics_target: str, rejects_target: str,
                  bootstrap_servers: str | None = None) -> DataFrame:
     """Publish every distinct status-200 page to the three topics and set the other pages aside."""

@@ -1,5 +1,5 @@
 -- Per UTC archiving day: disruption elements, distinct ids and versions.
-WITH o AS (SELECT object_key, body, CAST(strptime(regexp_extract(object_key, 'batch_(\d{4}-\d{2}-\d{2}-\d{6})\.json$', 1), '%Y-%m-%d-%H%M%S') AS DATE) AS day
+WITH o AS (SELECT object_key, body, CAST(strptime(regexp_extract(object_key, 'batch_(\d{4}-\d{2}-\d{2}-\d{6})(?:-\d+)?\.json$', 1), '%Y-%m-%d-%H%M%S') AS DATE) AS day
            FROM archive_objects WHERE starts_with(object_key, 'data/disruptions/')),
 m AS (SELECT day, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS x FROM o WHERE json_type(body) = 'ARRAY'),
 d AS (SELECT day, unnest(CAST(json_extract(x, '$[*]') AS JSON[])) AS y FROM m WHERE json_type(x) = 'ARRAY'),

@@ -40,3 +40,27 @@ def test_command_line_writes_result(spark, workdir):
     assert main(["run", "station_zones_by_line", "--tables", workdir, "--out", f"{workdir}/zones"]) == 0
     rows = spark.read.parquet(f"{workdir}/zones").collect()
     assert [(r.line_id, r.n_stations, list(r.zone_ids)) for r in rows] == [("A", 2, ["1", "2"])]
+
+
+def test_ingest_fetches_lands_and_publishes_and_can_be_repeated(spark, workdir):
+    import datetime as dt
+
+    def answer(url, headers, timeout):  # a made-up API of three pages whose last one fails
+        assert "since=20260301T070000" in url
+        return (404, "gone") if "start_page=2" in url else (200, '{"pagination": {"total_result": 25}, "links": [1]}')
+
+    for _ in range(2):
+        landed = jobs.ingest_feed(spark, "https://feed.example.invalid", dt.datetime(2026, 3, 1, 7), 7, workdir,
+                                  f"{workdir}/topics", count=10, transport=answer)
+        assert sorted((r.start_page or 0, r.status) for r in landed.collect()) == [(0, 200), (1, 200), (2, 404)]
+        sent = spark.read.parquet(f"{workdir}/topics")
+        assert sorted((r.topic, bytes(r.value).decode()) for r in sent.collect()) == [
+            (t, v) for t, v in (("disruptions", "null"), ("line_reports", "null"), ("links", "[1]")) for _ in range(2)]
+        assert sent.select("topic", "partition", "offset").distinct().count() == 6
+
+
+def test_command_line_prints_first_rows(spark, workdir, capfd):
+    write_stations(spark, workdir, {"f.csv": [HEADER, *(station_line(c, "1") for c in "CAB")]})
+    assert main(["preview", "station_zones_by_line", "--tables", workdir, "--rows", "2"]) == 0
+    shown = capfd.readouterr().out
+    assert " A|" in shown and " B|" in shown and " C|" not in shown
