@@ -93,6 +93,7 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_strings = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if "pattern" in p)
+        pattern += r"|\n"  # no piece holds white space, so line breaks can stand between words
         self.ascii_pieces = regex.compile(pattern, regex.ASCII).findall
         letters, numbers = letters_and_numbers(pattern)
         self.pieces = regex.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers)).findall
@@ -179,10 +180,22 @@ class WordEncoder:
                 out += (self.ascii_pieces if part.isascii() else self.pieces)(part)
         return out
 
+    def _parts_of_each(self, words: list[str]) -> list[list[str]]:
+        """Pieces of many words: all but those with special tokens are split in one call."""
+        parts = {w: [w] if w.isascii() and w.isalpha() and w.islower() else self._parts(w) if "<|" in w else None
+                 for w in words}
+        open_ = [(w, lowered(w)) for w, ps in parts.items() if ps is None]
+        for find, some in ((self.ascii_pieces, [x for x in open_ if x[1].isascii()]),
+                           (self.pieces, [x for x in open_ if not x[1].isascii()])):
+            pieces = find("\n".join(low for _, low in some))
+            breaks = [-1, *(i for i, piece in enumerate(pieces) if piece == "\n"), len(pieces)]
+            parts.update((w, pieces[a + 1 : b]) for (w, _), a, b in zip(some, breaks, breaks[1:]))
+        return [parts[w] for w in words]
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.piece_ids) > REMEMBERED_PIECES:
             self.piece_ids = {}
-        parts = [[w] if w.isascii() and w.isalpha() and w.islower() else self._parts(w) for w in words]
+        parts = self._parts_of_each(words)
         new = sorted({p for ps in parts for p in ps} - self.piece_ids.keys() - self.special.keys(), key=len)
         for i in range(0, len(new), MERGED_TOGETHER):
             some = new[i : i + MERGED_TOGETHER]
