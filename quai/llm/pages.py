@@ -2,24 +2,25 @@
 
 Pages of one host share a layout. Merging their element trees gives the site's
 style tree: each node is a container element with its tag, class and id, seen
-from the root. A container whose text takes few forms over many pages (a menu,
-an advert, a notice) has low entropy and is no content; one whose text differs
-on nearly every page is. Containers of sites with few pages are judged by the
-tree merged over all sites.
+from the root, and holds the text that stands in no container within it. A node
+whose text takes few forms over many pages (a menu, an advert, a notice) has low
+entropy and is no content; one whose text differs on nearly every page is. Copies
+of a page count once, so they do not make its text look like a notice. Sites with
+few pages are judged by the tree merged over all sites.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Pages from which a node's entropy counts.
+#: Different pages from which a node's entropy counts.
 LEAST_PAGES = 200
 #: Share of the largest possible entropy below which a container is left out.
 LEAST_IMPORTANCE = 0.75
@@ -80,33 +81,53 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
-def set_apart(element: str) -> bool:
-    """Whether an element of a path says itself that it is not main content."""
+def has_apart_name(element: str) -> bool:
+    """Whether the class or id of a path's element hints that it is not main content."""
     name, *names = element.split(" ")
-    return name in APART or name not in MAIN and any(
+    return name not in MAIN and any(
         not APART_NAMES.isdisjoint(re.split(r"[-_]+|(?<=[a-z])(?=[A-Z])", n)) or n.lower() in APART_NAMES for n in names)
 
 
+@lru_cache(1 << 14)
+def node_of(path: tuple[str, ...]) -> int | None:
+    """Number of a path's node in the style tree; None within elements that are never main content."""
+    return hash_text("/".join(path)) if APART.isdisjoint(e.split(" ")[0] for e in path) else None
+
+
+@lru_cache(1 << 14)
+def named_nodes(path: tuple[str, ...]) -> tuple[int, ...]:
+    """The path's containers whose names hint that they are not main content."""
+    return tuple(hash_text("/".join(path[: d + 1])) for d, element in enumerate(path) if has_apart_name(element))
+
+
 def host_of(url: Column) -> Column:
     """Lower-case host of a URL; empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def node_contents(pages: DataFrame) -> DataFrame:
-    """Rows (host, node, content, pages): how often a container holds a certain text."""
+def page_nodes(pages: DataFrame) -> DataFrame:
+    """One row for each node with text on each different page, from columns host, page and html.
+
+    ``whole`` stands for all text of the page that may be main content, ``content``
+    for the node's, which has ``size`` characters. ``named`` lists the containers
+    around it with a hinting name, and ``main`` says that HTML defines it as main content.
+    """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen: Counter = Counter()
-            for host, html in zip(batch["host"], batch["html"]):
-                nodes: dict[str, list[str]] = {}
+            rows = []
+            for host, page, html in batch.drop_duplicates(["host", "page"])[["host", "page", "html"]].itertuples(index=False):
+                texts: dict[tuple[str, ...], list[str]] = {}
                 for path, text in blocks(html):
-                    for depth in range(len(path)):
-                        if path[depth].split(" ")[0] not in APART | MAIN:
-                            nodes.setdefault("/".join(path[: depth + 1]), []).append(text)
-                seen.update((host, node, hash_text("\n".join(texts))) for node, texts in nodes.items())
-            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["host", "node", "content", "pages"])
+                    if node_of(path) is not None:
+                        texts.setdefault(path, []).append(text)
+                found = [(node_of(path), hash_text("\n".join(t)), sum(map(len, t)), named_nodes(path),
+                          not path or path[-1].split(" ")[0] in MAIN) for path, t in texts.items()]
+                whole = hash_text(" ".join(f"{node} {content}" for node, content, *_ in found))
+                rows += [(host, page, whole, *node) for node in found]
+            yield pd.DataFrame(rows, columns=["host", "page", "whole", "node", "content", "size", "named", "main"])
 
-    return pages.select("host", "html").mapInPandas(read, "host string, node string, content long, pages long")
+    return pages.select("host", "page", "html").mapInPandas(
+        read, "host string, page long, whole long, node long, content long, size long, named array<long>, main boolean").distinct()
 
 
 def hash_text(text: str) -> int:
@@ -116,13 +137,32 @@ def hash_text(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def unimportant(contents: DataFrame, by: list[str]) -> DataFrame:
-    """Nodes whose texts have a low share of the entropy that as many different texts would have."""
-    each = contents.groupBy(*by, "content").agg(F.sum("pages").alias("n"))
-    sums = each.groupBy(*by).agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
-    # Entropy of n_i / N is log N - sum(n_i log n_i) / N.
-    importance = 1 - F.col("same") / F.col("pages") / F.log("pages")
-    return sums.where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE))
+def entropy_sums(count: str) -> list[Column]:
+    """Pages of a node and its importance, from the number of pages with each of its texts."""
+    pages, same = F.sum(count), F.sum(F.col(count) * F.log(count))
+    # Entropy of n_i / N is log N - sum(n_i log n_i) / N; the largest possible one is log N.
+    return [pages.alias("pages"), F.when(pages > 1, 1 - same / pages / F.log(pages)).alias("importance")]
+
+
+def is_low(importance: str, pages: str) -> Column:
+    """Whether a node's text varies too little."""
+    return F.coalesce((F.col(pages) >= LEAST_PAGES) & (F.col(importance) < LEAST_IMPORTANCE), F.lit(False))
+
+
+def unimportant(nodes: DataFrame) -> DataFrame:
+    """Rows (host, node) of the nodes that are no main content of a site."""
+    once = nodes.drop("page").distinct()
+    each = once.groupBy("host", "node", "named", "main", "content").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
+    # A page that many sites copy counts once in the tree over all sites.
+    shared = (once.select("whole", "node", "content").distinct()
+              .groupBy("node", "content").agg(F.count(F.lit(1)).alias("n_all")))
+    everywhere = shared.groupBy("node").agg(*entropy_sums("n_all")).select(
+        "node", F.col("pages").alias("all_pages"), F.col("importance").alias("all_importance"))
+    sites = each.groupBy("host", "node", "named", "main").agg(*entropy_sums("n"))
+    total = once.select("host", "whole").distinct().count()
+    low = ~F.col("main") & (is_low("importance", "pages")
+                            | (F.col("all_pages") * 1000 >= total) & is_low("all_importance", "all_pages"))
+    return sites.join(everywhere, "node").where(low | (F.size("named") > 0)).select("host", "node")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -135,30 +175,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     from quai.sources.tables import cut_lineage
 
-    pages = pages.withColumn("_host", host_of(F.col("url")))
-    contents = cut_lineage(node_contents(pages.select(F.col("_host").alias("host"), "html")))
-    # A listed node stands on at least a thousandth of all pages, so the list is short at any size.
-    total = pages.count()
-    shared = [r["node"] for r in unimportant(contents, ["node"]).where(F.col("pages") * 1000 >= total).collect()]
-    sites = (unimportant(contents, ["host", "node"]).groupBy(F.col("host").alias("_site"))
-             .agg(F.sort_array(F.collect_list("node")).alias("_nodes")))
+    pages = pages.withColumn("_host", host_of(F.col("url"))).withColumn("_page", F.xxhash64("html"))
+    nodes = cut_lineage(page_nodes(pages.select(F.col("_host").alias("host"), F.col("_page").alias("page"), "html")))
+    left_out = (nodes.select("host", "page", "node").join(unimportant(nodes), ["host", "node"])
+                .groupBy(F.col("host").alias("_site"), F.col("page").alias("_of")).agg(F.collect_set("node").alias("_nodes")))
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, nodes: pd.Series) -> pd.Series:
-        everywhere = frozenset(shared)
-        return pd.Series([_kept(h, everywhere if n is None else everywhere.union(n)) for h, n in zip(html, nodes)],
-                         dtype=object)
-
-    return (pages.join(sites, F.col("_host") == F.col("_site"), "left")
-            .withColumn("text", extract("html", "_nodes")).drop("_host", "_site", "_nodes"))
-
-
-def _kept(html: str | None, low: frozenset[str]) -> str:
-    out, verdicts = [], {}
-    for path, text in blocks(html):
-        if path not in verdicts:
-            verdicts[path] = not any(
-                set_apart(path[d]) or "/".join(path[: d + 1]) in low for d in range(len(path)))
-        if verdicts[path]:
-            out.append(text)
-    return "\n".join(out)
+    def extract(html: pd.Series, low: pd.Series) -> pd.Series:
+        return pd.Series([_kept(h, frozenset() if n is None else frozenset(n)) for h, n in zip(html, low)], dtype=object)
+
+    return (pages.join(left_out, (F.col("_host") == F.col("_site")) & (F.col("_page") == F.col("_of")), "left")
+            .withColumn("text", extract("html", "_nodes")).drop("_host", "_page", "_site", "_of", "_nodes"))
+
+
+def _kept(html: str | None, low: frozenset[int]) -> str:
+    return "\n".join(text for path, text in blocks(html) if (node := node_of(path)) is not None and node not in low)

@@ -161,6 +161,19 @@ def test_main_text_leaves_out_menus_and_repeated_containers(spark):
     assert got == {i: f"Title {i}\none & two {i}" for i in range(300)} | {300: "", 301: ""}
 
 
+def page_texts(spark, rows):
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    return [r["text"] for r in main_text(pages).orderBy("page_id").collect()]
+
+
+def test_main_text_stays_if_a_third_of_the_pages_are_copies(spark):
+    # Made-up pages of one site: the first hundred hold the same text under different menus.
+    texts = [f"text {max(i, 99)} of the site" for i in range(300)]
+    rows = [("http://a.example/p", f'<body><nav>menu {i}</nav><div class="w"><div class="x1">{t}</div><div class="x2">note</div></div></body>')
+            for i, t in enumerate(texts)]
+    assert page_texts(spark, rows) == texts
+
+
 def test_languages_on_held_out_documents(spark, tables_root):
     docs = spark.read.parquet(f"{tables_root}/documents.parquet").withColumn("test", held_out(F.col("doc_id")))
     got = with_language(docs, profiles(docs.where("not test"))).where("test").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()
