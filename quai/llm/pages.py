@@ -7,6 +7,9 @@ whose text takes few forms over many pages (a menu, an advert, a notice) has low
 entropy and is no content; one whose text differs on nearly every page is. Copies
 of a page count once, so they do not make its text look like a notice. Sites with
 few pages are judged by the tree merged over all sites.
+
+Names such as "sidebar" in a class or id only lower a container's importance, and
+a container with most of a site's varying text stays whatever its name or entropy.
 """
 
 from __future__ import annotations
@@ -24,20 +27,22 @@ from pyspark.sql import functions as F
 LEAST_PAGES = 200
 #: Share of the largest possible entropy below which a container is left out.
 LEAST_IMPORTANCE = 0.75
+#: Weight of a container's importance if its class or id has one of APART_NAMES.
+NAMED_WEIGHT = 0.8
 
 #: Elements whose contents are never running text.
 HIDDEN = ("script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "math", "textarea")
 #: Elements that HTML defines for something other than the main content.
-APART = {"nav", "header", "footer", "aside", "form", "dialog", "menu", "button", "select", "option", "fieldset",
+APART = {"nav", "header", "footer", "aside", "dialog", "menu", "button", "select", "option", "fieldset",
          "figcaption", "label"}
-#: Words in a class or id that say the same of any container.
+#: Words in a class or id that hint at the same.
 APART_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo promotion related share
 sharing sidebar social sponsor sponsored subscribe widget""".split())
 #: Elements that HTML defines for the main content; entropy does not remove them.
 MAIN = {"article", "main", "body", "html"}
 #: Container elements: the nodes of the style tree.
-CONTAINERS = APART | MAIN | {"div", "section", "ul", "ol", "dl", "table", "figure", "details", "center"}
+CONTAINERS = APART | MAIN | {"div", "section", "form", "ul", "ol", "dl", "table", "figure", "details", "center"}
 #: Elements that begin and end a block of text.
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "hr",
                        "blockquote", "address", "caption", "thead", "tbody", "tfoot", "summary"}
@@ -151,6 +156,8 @@ def is_low(importance: str, pages: str) -> Column:
 
 def unimportant(nodes: DataFrame) -> DataFrame:
     """Rows (host, node) of the nodes that are no main content of a site."""
+    from quai.sources.tables import cut_lineage
+
     once = nodes.drop("page").distinct()
     each = once.groupBy("host", "node", "named", "main", "content").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
     # A page that many sites copy counts once in the tree over all sites.
@@ -158,11 +165,25 @@ def unimportant(nodes: DataFrame) -> DataFrame:
               .groupBy("node", "content").agg(F.count(F.lit(1)).alias("n_all")))
     everywhere = shared.groupBy("node").agg(*entropy_sums("n_all")).select(
         "node", F.col("pages").alias("all_pages"), F.col("importance").alias("all_importance"))
-    sites = each.groupBy("host", "node", "named", "main").agg(*entropy_sums("n"))
+    # Text that stands on n pages counts one n-th on each, so what is left is the text that varies.
+    sites = cut_lineage(each.join(shared, ["node", "content"]).groupBy("host", "node", "named", "main").agg(
+        *entropy_sums("n"), F.sum(F.col("size") * F.col("n") / F.col("n_all")).alias("varying")))
+
+    totals = sites.groupBy("host").agg(F.sum("varying").alias("total"))
+    named = sites.select("host", "node", "varying", F.explode("named").alias("name"))
+    minor = (named.groupBy("host", "name").agg(F.sum("varying").alias("inside")).join(totals, "host")
+             .where("2 * inside <= total").select("host", "name"))
+    hinted = named.join(minor, ["host", "name"]).select("host", "node").distinct().withColumn("hinted", F.lit(True))
+
+    enough = F.when(F.col("pages") >= LEAST_PAGES, F.col("importance")).when(
+        F.col("all_pages") >= LEAST_PAGES, F.col("all_importance"))
     total = once.select("host", "whole").distinct().count()
     low = ~F.col("main") & (is_low("importance", "pages")
                             | (F.col("all_pages") * 1000 >= total) & is_low("all_importance", "all_pages"))
-    return sites.join(everywhere, "node").where(low | (F.size("named") > 0)).select("host", "node")
+    # With too few pages to tell, the name decides.
+    low_by_name = F.col("hinted").isNotNull() & F.coalesce(enough * NAMED_WEIGHT < LEAST_IMPORTANCE, F.lit(True))
+    return (sites.join(everywhere, "node").join(totals, "host").join(hinted, ["host", "node"], "left")
+            .where((low | low_by_name) & (2 * F.col("varying") <= F.col("total"))).select("host", "node"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:

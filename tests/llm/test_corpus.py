@@ -174,6 +174,15 @@ def test_main_text_stays_if_a_third_of_the_pages_are_copies(spark):
     assert page_texts(spark, rows) == texts
 
 
+def test_names_do_not_remove_what_holds_most_of_the_text(spark):
+    # Made-up pages whose wrappers are named after the sidebar next to the text.
+    wrappers = ('div class="has-sidebar"', 'div class="no-sidebar"', 'section id="content-sidebar"', "form")
+    texts = [f"story {i} with its own words {i * i}" for i in range(240)]
+    rows = [(f"http://{i % 4}.example/p", f'<body><{wrappers[i % 4]}><article>{t}</article><div class="sidebar">about us</div>'
+             f'</{wrappers[i % 4].split()[0]}></body>') for i, t in enumerate(texts)]
+    assert page_texts(spark, rows) == texts
+
+
 def test_languages_on_held_out_documents(spark, tables_root):
     docs = spark.read.parquet(f"{tables_root}/documents.parquet").withColumn("test", held_out(F.col("doc_id")))
     got = with_language(docs, profiles(docs.where("not test"))).where("test").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()
