@@ -6,7 +6,7 @@ from the root, and holds the text that stands in no container within it. A node
 whose text takes few forms over many pages (a menu, an advert, a notice) has low
 entropy and is no content; one whose text differs on nearly every page is. Copies
 of a page count once, so they do not make its text look like a notice. Sites with
-few pages are judged by the tree merged over all sites.
+few pages are judged by the tree merged over all sites as well.
 
 Names such as "sidebar" in a class or id only lower a container's importance, and
 a container with most of a site's varying text stays whatever its name or entropy.
@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Different pages from which a node's entropy counts.
-LEAST_PAGES = 200
+LEAST_PAGES = 5
+#: Different pages from which a node's entropy counts in full.
+ENOUGH_PAGES = 200
 #: Share of the largest possible entropy below which a container is left out.
 LEAST_IMPORTANCE = 0.75
 #: Weight of a container's importance if its class or id has one of APART_NAMES.
@@ -150,8 +152,9 @@ def entropy_sums(count: str) -> list[Column]:
 
 
 def is_low(importance: str, pages: str) -> Column:
-    """Whether a node's text varies too little."""
-    return F.coalesce((F.col(pages) >= LEAST_PAGES) & (F.col(importance) < LEAST_IMPORTANCE), F.lit(False))
+    """Whether a node's text varies too little; the fewer pages, the less it has to vary."""
+    least = LEAST_IMPORTANCE * F.least(F.lit(1.0), F.log(pages) / F.log(F.lit(float(ENOUGH_PAGES))))
+    return F.coalesce((F.col(pages) >= LEAST_PAGES) & (F.col(importance) < least), F.lit(False))
 
 
 def unimportant(nodes: DataFrame) -> DataFrame:
@@ -175,11 +178,10 @@ def unimportant(nodes: DataFrame) -> DataFrame:
              .where("2 * inside <= total").select("host", "name"))
     hinted = named.join(minor, ["host", "name"]).select("host", "node").distinct().withColumn("hinted", F.lit(True))
 
-    enough = F.when(F.col("pages") >= LEAST_PAGES, F.col("importance")).when(
-        F.col("all_pages") >= LEAST_PAGES, F.col("all_importance"))
-    total = once.select("host", "whole").distinct().count()
+    enough = F.when(F.col("pages") >= ENOUGH_PAGES, F.col("importance")).when(
+        F.col("all_pages") >= ENOUGH_PAGES, F.col("all_importance"))
     low = ~F.col("main") & (is_low("importance", "pages")
-                            | (F.col("all_pages") * 1000 >= total) & is_low("all_importance", "all_pages"))
+                            | (F.col("pages") < ENOUGH_PAGES) & is_low("all_importance", "all_pages"))
     # With too few pages to tell, the name decides.
     low_by_name = F.col("hinted").isNotNull() & F.coalesce(enough * NAMED_WEIGHT < LEAST_IMPORTANCE, F.lit(True))
     return (sites.join(everywhere, "node").join(totals, "host").join(hinted, ["host", "node"], "left")

@@ -183,6 +183,15 @@ def test_names_do_not_remove_what_holds_most_of_the_text(spark):
     assert page_texts(spark, rows) == texts
 
 
+def test_notices_of_small_sites_go_at_any_table_size(spark):
+    # Made-up pages: six sites share a notice, one site of eight pages has its own, and 6,000 other pages have none.
+    page = '<body><div class="{}">{}</div><div class="x2">text {} of this page</div></body>'
+    rows = [(f"http://s{i % 6}.example/", page.format("x1", "we use things", i)) for i in range(6)]
+    rows += [("http://own.example/", page.format("x3", "open on Mondays", i)) for i in range(6, 14)]
+    rows += [(f"http://t{i % 3000}.example/", f'<body><div class="x2">text {i} of this page</div></body>') for i in range(14, 6014)]
+    assert page_texts(spark, rows) == [f"text {i} of this page" for i in range(6014)]
+
+
 def test_languages_on_held_out_documents(spark, tables_root):
     docs = spark.read.parquet(f"{tables_root}/documents.parquet").withColumn("test", held_out(F.col("doc_id")))
     got = with_language(docs, profiles(docs.where("not test"))).where("test").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()
