@@ -11,6 +11,7 @@ sum of its products with the text's trigrams, which a small table holds.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,13 +34,13 @@ def letter_vectors() -> np.ndarray:
 
 
 def letter_classes() -> np.ndarray:
-    """Class of every code point in the basic plane: 0 for what is no letter."""
-    text = "".join(map(chr, range(0xD800)))
-    low = np.array([ord(c.lower()[0]) for c in text], dtype=np.uint16)
+    """Class of every code point: 0 for what is no letter."""
+    text = [chr(i) for i in range(sys.maxunicode + 1)]
+    low = np.array([ord(c.lower()[0]) for c in text], dtype=np.uint32)
     other = 27 + (low.astype(np.uint64) * np.uint64(0x9E3779B1) >> np.uint64(7)) % np.uint64(LETTERS - 27)
     classes = np.where((low >= 97) & (low <= 122), low - 96, other)
     classes[[not c.isalpha() for c in text]] = 0
-    return np.append(classes, np.full(0x10000 - 0xD800, 0)).astype(np.int64)
+    return classes.astype(np.int64)
 
 
 _classes: list[np.ndarray] = []
@@ -50,7 +51,7 @@ def trigrams(text: str | None) -> np.ndarray:
     if not _classes:
         _classes.append(letter_classes())
     points = np.frombuffer((text or "").encode("utf-32-le", "replace"), dtype="<u4")
-    letters = _classes[0][np.minimum(points, 0xFFFF)]
+    letters = _classes[0][points]
     letters = np.concatenate(([0], letters, [0]))
     letters = letters[np.append(True, (letters[1:] != 0) | (letters[:-1] != 0))]
     return (letters[:-2] * LETTERS + letters[1:-1]) * LETTERS + letters[2:]

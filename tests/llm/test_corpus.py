@@ -200,6 +200,13 @@ def test_languages_on_held_out_documents(spark, tables_root):
     assert {r["lang_pred"] for r in odd.collect()} == {"und"}
 
 
+def test_letters_of_all_planes_have_a_language(spark):
+    # Full-width Latin, Arabic presentation forms, mathematical letters and Gothic.
+    texts = ["ｆｕｌｌ ｗｉｄｔｈ", "ﺳﻼﻡ", "𝐛𝐨𝐥𝐝", "𐌲𐌿𐍄𐌹𐍃𐌺"]
+    docs = spark.createDataFrame([(t, f"l{i}") for i, t in enumerate(texts)], "text string, lang string")
+    assert all(r["lang_pred"] == r["lang"] for r in with_language(docs, profiles(docs)).collect())
+
+
 def test_resampling_prefers_target_text(spark):
     # Made-up documents of two kinds; only one kind is wanted.
     rows = [(i, " ".join(f"{'good' if i % 2 else 'bad'}{(i * k) % 50}" for k in range(60))) for i in range(400)]
