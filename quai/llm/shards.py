@@ -16,19 +16,21 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 0, source: str
     """Add ``shard`` and ``slot``: rows spread so that every shard has the mixture of sources.
 
     Rows are shuffled by a seeded hash within their source. A row's rank divided
-    by its source's size places it between 0 and 1; all rows in that order are cut
-    into shards whose row counts differ by one at most. Slots count from 0 within
-    a shard. A null source is a source of its own, null ids are allowed, equal rows
-    take places next to each other, and an empty table stays empty. All other
-    columns stay, so pass only those that have to move with the rows.
+    by its source's size places it between 0 and 1, from a start drawn for each source,
+    so that small sources spread over all places. All rows in that order are cut into
+    shards whose row counts differ by one at most. Slots count from 0 within a shard.
+    A null source is a source of its own, null ids are allowed, equal rows take places
+    next to each other, and an empty table stays empty. All other columns stay, so
+    pass only those that have to move with the rows.
     """
     parts = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = sorted(c for c in docs.columns if c != source)
     shuffled = docs.withColumn("_key", F.xxhash64(F.lit(seed), *others))
     ranked = with_rank(shuffled, [source], F.pmod(F.shiftright("_key", 32), F.lit(parts)), ["_key", *others], "_rank")
     sizes = docs.groupBy(F.col(source).alias("_source")).agg(F.count(F.lit(1)).alias("_size"))
+    start = F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), source), F.lit(1 << 30)) / float(1 << 30)
     placed = cut_lineage(ranked.join(sizes, F.col(source).eqNullSafe(F.col("_source")))
-                         .withColumn("_at", (F.col("_rank") + 0.5) / F.col("_size")).drop("_source", "_rank", "_size"))
+                         .withColumn("_at", (F.col("_rank") + start) / F.col("_size")).drop("_source", "_rank", "_size"))
     total = placed.count()
     ordered = with_rank(placed.withColumn("_all", F.lit(0)), ["_all"], F.floor(F.col("_at") * parts),
                         ["_at", source, "_key", *others], "_place")

@@ -161,6 +161,12 @@ def test_main_text_leaves_out_menus_and_repeated_containers(spark):
     assert got == {i: f"Title {i}\none & two {i}" for i in range(300)} | {300: "", 301: ""}
 
 
+def test_shards_share_sources_of_one_row(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "if(id % 2 = 0, 'hot', concat('site', id)) source")
+    single = Counter(r["shard"] for r in interleaved_shards(docs, 4).collect() if r["source"] != "hot")
+    assert all(190 < single[shard] < 310 for shard in range(4))
+
+
 def page_texts(spark, rows):
     pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
     return [r["text"] for r in main_text(pages).orderBy("page_id").collect()]
