@@ -23,28 +23,35 @@ def both_directions(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             .unionByName(edges.select(F.col(b).alias("src"), F.col(a).alias("dst"))))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes. Rounds are
-    bounded by the graph diameter. Each round is cached, every few rounds
-    checkpointed, and the change test reads the materialised round.
+    Star contraction: in each round every node first hands its larger
+    neighbours, then its smaller ones, to the smallest node around it. The
+    number of links never grows, and a chain of n nodes needs in the order of
+    log n rounds. The end is reached when every link leads from a node straight
+    to its label.
     """
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).cache()
-    for i in range(max_iter):
-        offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(False).alias("_own"))
-        mine = labels.select("node", "label", F.lit(True).alias("_own"))
-        new = mine.unionByName(offers).groupBy("node").agg(
-            F.min("label").alias("label"), F.min(F.when(F.col("_own"), F.col("label"))).alias("_old"))
-        new = cut_lineage(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = new.drop("_old")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components still change after {max_iter} rounds")
+    links = cut_lineage(edges.where(F.col("src") > F.col("dst")).select("src", "dst").distinct())
+    while not _only_stars(links):
+        both = both_directions(links, "src", "dst")
+        least = both.groupBy("src").agg(F.min("dst").alias("_least"))
+        larger = both.join(least, "src").where(F.col("dst") > F.col("src")).select(
+            F.col("dst").alias("src"), F.least("src", "_least").alias("dst")).distinct()
+        least = larger.groupBy("src").agg(F.min("dst").alias("_least"))
+        smaller = larger.join(least, "src").where(F.col("dst") > F.col("_least")).select(
+            F.col("dst").alias("src"), F.col("_least").alias("dst"))
+        links = cut_lineage(smaller.union(least).distinct())
+    return nodes.select("node").join(links.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("label"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node with a link has just one, to a node that has none itself."""
+    ends = links.select(F.col("src").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("linked")).union(
+        links.select("dst", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("linked").alias("linked")).where(
+        "links > 1 or links = 1 and linked = 1").isEmpty()
 
 
 def bfs_distances(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
