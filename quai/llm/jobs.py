@@ -15,6 +15,7 @@ from quai.llm.quality import judged
 from quai.llm.repeats import without_repeats
 from quai.llm.resampling import resampled
 from quai.llm.shards import interleaved_shards
+from quai.llm.simhash import similar_fingerprints
 from quai.llm.tokens import with_token_ids
 from quai.sources.tables import read_table
 
@@ -45,6 +46,11 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables, "documents"), size=4)
 
 
+def similar_fingerprint_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
+    return similar_fingerprints(read_table(spark, tables, "documents"), size=4)
+
+
 def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The documents drawn for their likeness to those labelled good and not toxic."""
     targets = read_table(spark, tables, "labels").where("quality = 1 and toxic = 0")
