@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quai.plans import archive, disruptions, feed, geo, graph, lines, stations, streams, text, topics
+from quai.plans import archive, disruptions, feed, geo, graph, ingest, lines, stations, streams, text, topics
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_zones_by_line": stations.station_zones_by_line,
@@ -91,10 +91,17 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_disruption_upsert": streams.stream_disruption_upsert,
     "stream_landing_delay": streams.stream_landing_delay,
     "station_line_counts": stations.station_line_counts,
+    "station_directory": stations.station_directory,
+    "feed_ingest_run": ingest.feed_ingest_run,
+    "paced_refetch_plan": ingest.paced_refetch_plan,
+    "archive_gap_report": archive.archive_gap_report,
+    "zones_cut_off_at": graph.zones_cut_off_at,
+    "line_availability": lines.line_availability,
+    "line_report_payload_changes": lines.line_report_payload_changes,
 }
 
 #: Queries that write outputs of their own (staging, archive, stream state) besides returning a result.
-WRITING = {"stage_station_file", "topics_to_archive", "stream_archive_restart", "archive_compaction",
+WRITING = {"feed_ingest_run", "stage_station_file", "topics_to_archive", "stream_archive_restart", "archive_compaction",
            "stream_station_summary", "stream_feed_to_topics", "stream_disruption_versions",
            "stream_topic_window_counts", "stream_latest_report_per_line", "stream_disruption_upsert",
            "stream_landing_delay"}

@@ -62,6 +62,13 @@ def scan_station_csv(spark: SparkSession, root: str, out: str, rejects_target: s
     return spark.read.parquet(out)
 
 
+def station_directory(spark: SparkSession, root: str, out: str, rejects_target: str) -> DataFrame:
+    """Write the table of stations and the export lines that it sets aside."""
+    _write(stations.station_directory(spark, root), out)
+    _write(stations.station_directory_rejects(spark, root), rejects_target)
+    return spark.read.parquet(out)
+
+
 def topic_items(spark: SparkSession, root: str, out: str, rejects_target: str) -> DataFrame:
     """Write the item-level view of the topics and the records that are not valid JSON."""
     _write(topics.topic_items(spark, root), out)

@@ -86,6 +86,16 @@ def active_disruptions_at(spark: SparkSession, root: str,
         "id", "line_refs", "effect", F.col("_p.begin").alias("begin_ts"), F.col("_p.end").alias("end_ts"))
 
 
+def interrupted_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods (line_ref, begin, end) in which a current disruption stops a line's service.
+
+    A period that lacks its begin or its end is left out.
+    """
+    stops = current(spark, root, "line_refs", "effect", "periods").where(F.col("effect") == "NO_SERVICE")
+    return stops.select("periods", F.explode("line_refs").alias("line_ref")).select(
+        "line_ref", F.inline("periods")).where("begin is not null and end is not null")
+
+
 def _line_disruptions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (line_ref, id) over all occurrences."""
     occ = occurrences(spark, root, distinct=False)

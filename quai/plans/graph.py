@@ -7,11 +7,14 @@ when they serve a common zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quai.operators.graph import bfs_distances, both_directions, connected_components, pagerank
-from quai.operators.stations import line_zone_pairs
+from quai.operators.stations import LINE_REF_NUMBER, ZONE_ID, data_lines, line_ref_of, line_zone_pairs, with_fields
+from quai.plans.disruptions import DEFAULT_ACTIVE_AT, interrupted_periods
 from quai.sources.tables import STATION_TEXT, cut_lineage, read_table
 
 
@@ -99,3 +102,27 @@ def line_pagerank(spark: SparkSession, root: str) -> DataFrame:
     edges = cut_lineage(both_directions(_edges(served).select("line_a", "line_b"), "line_a", "line_b"))
     ranks = pagerank(_nodes(served), edges)
     return ranks.select(F.col("node").alias("line_id"), F.col("pr").alias("pagerank"))
+
+
+def zones_cut_off_at(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_ACTIVE_AT) -> DataFrame:
+    """Zones that interrupted lines cut off from the main network at an instant.
+
+    Lines and the zones they serve are the two kinds of nodes of one graph, so a
+    line with many zones needs as many links, not one for each pair of them.
+    """
+    lines = with_fields(data_lines(read_table(spark, root, STATION_TEXT)), zone_id=ZONE_ID, ref=LINE_REF_NUMBER)
+    served = lines.where("zone_id != '' and ref != ''").select("zone_id", line_ref_of(F.col("ref")).alias("line_ref")).distinct()
+    t = F.lit(at).cast("timestamp")
+    stopped = interrupted_periods(spark, root).where((F.col("begin") <= t) & (F.col("end") >= t)).select(
+        "line_ref", F.lit(True).alias("stopped")).distinct()
+    served = cut_lineage(served.join(stopped, "line_ref", "left").withColumn("stopped", F.coalesce("stopped", F.lit(False))))
+
+    # A zone's node sorts before any line's, so each group is named by its smallest zone.
+    zone, line = F.concat(F.lit("0"), "zone_id"), F.concat(F.lit("1"), "line_ref")
+    links = served.where("not stopped").select(zone.alias("a"), line.alias("b"))
+    zones = served.groupBy("zone_id").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("stopped")).alias("running"))
+    groups = cut_lineage(connected_components(zones.select(zone.alias("node")), both_directions(links)))
+    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    main = sizes.agg(F.min(F.struct(-F.col("group_size"), "label"))["label"]).scalar()
+    return (zones.withColumn("node", zone).join(groups, "node").join(sizes, "label").where(F.col("label") != main)
+            .select("zone_id", "lines", "running", "group_size"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quai.functions.json import with_parsed
 from quai.functions.text import field, sha256_hex
-from quai.functions.unicode import name_key
+from quai.functions.unicode import name_key, nfc
 from quai.operators.ranking import rank_desc, top_k_threshold
 from quai.operators.stations import (
-    LINE_CODE, LINE_REF_NUMBER, MODE, POINT, STATION_ID, STATION_NAME, STATION_WIDTH,
+    LINE_CODE, LINE_REF_NUMBER, MODE, POINT, STATION_FIELDS, STATION_ID, STATION_NAME, STATION_WIDTH,
     ZONE_ID, ZONE_NAME, count_by_line, data_lines, first_place_points, header_of,
     line_ref_of, require_fields, require_nonempty, with_fields, with_point, zones_by_line,
 )
@@ -296,3 +297,50 @@ def scan_station_csv_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Station data lines that do not parse as a 28-field CSV record."""
     rows, _, ok = _csv_lines(spark, root)
     return rows.where(~ok).select("file_name", "line_no", "line")
+
+
+def _directory_lines(spark: SparkSession, root: str) -> tuple[DataFrame, Column]:
+    """Station data lines with the directory's fields by name, and the test that they are usable."""
+    st = _stations(spark, root)
+    header = st.where(F.col("line_no") == 0).agg(F.min_by("line", "file_name"))
+    names = header.select(csv_fields(F.col(header.columns[0]))).first()[0] or STATION_FIELDS
+    place = {name: i for i, name in enumerate(names)}
+    lines = with_parsed(st.where(F.col("line") != header_of(st)), "f", csv_fields(F.col("line")))
+    lines = with_fields(lines.withColumnRenamed("f", "fields"), station_id=place["id_gares"], raw_name=place["nom_gares"],
+                        zone_id=place["id_ref_zdc"], ref=place["idrefligc"], point=place["geo_point_2d"])
+    return lines.drop("fields"), F.coalesce(F.col("station_id") != "", F.lit(False))
+
+
+def most_frequent(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, its most frequent non-empty value, ties to the smaller one.
+
+    Values are counted first, so the rows of a hot key are combined before they meet.
+    """
+    counts = rows.where(F.col(value) != "").groupBy(key, value).agg(F.sum("copies").alias("copies"))
+    return counts.groupBy(key).agg(F.min(F.struct(-F.col("copies"), value))[value].alias(value))
+
+
+def station_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One row per station of the export: its name, zone, lines and mean position.
+
+    Lines that are no record of 28 fields or name no station are left to
+    :func:`station_directory_rejects`.
+    """
+    lines, usable = _directory_lines(spark, root)
+    lines = cut_lineage(with_point(lines.where(usable)).select(
+        "station_id", "raw_name", "zone_id", "ref", "lat", "lon", sha256_hex(F.col("line")).alias("line"))
+        .dropDuplicates(["line"]).drop("line"))
+    counted = lines.groupBy("station_id", "raw_name").agg(F.count(F.lit(1)).alias("copies")).withColumn("name", nfc("raw_name"))
+    zones = lines.groupBy("station_id", "zone_id").agg(F.count(F.lit(1)).alias("copies"))
+    stations = lines.groupBy("station_id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("ref") != "", line_ref_of(F.col("ref"))))).alias("line_refs"),
+        F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+    return (stations.join(most_frequent(counted, "station_id", "name"), "station_id", "left")
+            .join(most_frequent(zones, "station_id", "zone_id"), "station_id", "left")
+            .select("station_id", "name", "zone_id", "line_refs", "lat", "lon"))
+
+
+def station_directory_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Station data lines that the directory sets aside, with their places."""
+    lines, usable = _directory_lines(spark, root)
+    return lines.where(~usable).select("file_name", "line_no", "line")
