@@ -5,15 +5,14 @@ the hash of any span follows by one subtraction and one multiplication, so
 equal spans are found without reading them again, and the longest common
 extension of two places is found by binary search over lengths.
 
-A fingerprint joins the length and the hash of the whole text with the smallest
-hashes of its spans of a fixed length. The share of these that two fingerprints
-have in common estimates how much of their texts is the same.
+A fingerprint joins the length and the hash of the whole text with the hashes of
+some prefixes and the smallest hashes of its spans of a fixed length. The share of
+spans that two fingerprints have in common estimates how much of their texts is the
+same, and a binary search over the prefixes finds how far they start alike.
 """
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -25,6 +24,8 @@ PRIME = np.uint64((1 << 31) - 1)
 BASES = (1_103_515_245, 1_812_433_253)
 #: Code points in a compared span, and spans kept in a fingerprint.
 SPAN, KEPT = 24, 64
+#: Lengths of the prefixes whose hashes a fingerprint keeps, each 1.4 times the one before.
+CUTS = np.unique(np.round(2 ** (np.arange(2, 81) / 2)).astype(np.int64))
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -77,7 +78,7 @@ class PrefixHashes:
         return low
 
     def fingerprint(self) -> str:
-        """Length, whole hash and smallest span hashes, in hexadecimal."""
+        """Length, whole hash, prefix hashes at the cut points and smallest span hashes, in hexadecimal."""
         if self.length <= SPAN:
             spans = self.spans(np.zeros(1, dtype=np.int64), self.length)
         else:
@@ -90,22 +91,14 @@ class PrefixHashes:
                 break
             limit *= 4
         whole = self.spans(np.zeros(1, dtype=np.int64), self.length)
-        return f"{self.length:x}:{int(whole[0]):016x}:{low[:KEPT].astype('>u8').tobytes().hex()}"
-
-
-#: Fingerprints that a Python worker remembers, by the texts' digests.
-REMEMBERED = 20_000
-_remembered: dict[bytes, str] = {}
+        cuts = CUTS[: np.searchsorted(CUTS, self.length, side="right")]
+        packed = self.spans(np.zeros(len(cuts), dtype=np.int64), cuts).astype(">u8").tobytes().hex()
+        return f"{self.length:x}:{int(whole[0]):016x}:{packed}:{low[:KEPT].astype('>u8').tobytes().hex()}"
 
 
 def fingerprint_of(text: str | None) -> str:
-    """Fingerprint of one text; those of recent texts, such as a neighbour's, are remembered."""
-    digest = blake2b((text or "").encode("utf-8", "replace"), digest_size=16).digest()
-    if digest not in _remembered:
-        if len(_remembered) >= REMEMBERED:
-            _remembered.clear()
-        _remembered[digest] = PrefixHashes(text).fingerprint()
-    return _remembered[digest]
+    """Fingerprint of one text."""
+    return PrefixHashes(text).fingerprint()
 
 
 @F.pandas_udf(T.StringType())
@@ -118,24 +111,32 @@ def fingerprint(text: Column) -> Column:
     return _fingerprint(text)
 
 
-@F.pandas_udf(T.LongType())
-def common_prefix(one: pd.Series, other: pd.Series) -> pd.Series:
-    """Number of code points that two texts have in common from their start."""
-    return pd.Series([PrefixHashes(a).common_extension(0, PrefixHashes(b), 0) for a, b in zip(one, other)], dtype="int64")
+def common_start(one: list[str], other: list[str]) -> int:
+    """Longest cut point up to which two texts are the same, by binary search over their prefix hashes."""
+    a, b = (x[2] for x in (one, other))
+    low, high = 0, min(len(a), len(b)) // 16
+    while low < high:
+        middle = (low + high + 1) // 2
+        at = slice(16 * (middle - 1), 16 * middle)
+        low, high = (middle, high) if a[at] == b[at] else (low, middle - 1)
+    return int(CUTS[low - 1]) if low else 0
 
 
 def shared_part(one: str, other: str) -> float:
-    """Estimated share of spans that two fingerprinted texts have in common.
+    """Estimated part of the longer of two fingerprinted texts that the other has as well.
 
     Of the smallest spans of both together, J is the part that both have; the
-    texts then share 2J / (1 + J) of their spans.
+    texts then share 2J / (1 + J) of their spans. A common start, which also short
+    texts have, counts if it is more.
     """
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(bytes.fromhex(x.rpartition(":")[2]), dtype=">u8") for x in (one, other))
+    one, other = one.split(":"), other.split(":")
+    a, b = (np.frombuffer(bytes.fromhex(x[3]), dtype=">u8") for x in (one, other))
     spans, counts = np.unique(np.concatenate((a, b)), return_counts=True)
     part = (counts[:KEPT] == 2).mean()
-    return float(2 * part / (1 + part))
+    longer = max(int(one[0], 16), int(other[0], 16))
+    return float(max(2 * part / (1 + part), common_start(one, other) / longer))
 
 
 @F.pandas_udf(T.DoubleType())

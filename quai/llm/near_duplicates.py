@@ -32,6 +32,8 @@ MANTISSA_BITS = 10
 PROMISING = 0.6
 #: Documents in a block.
 BLOCK = 1024
+#: Bits of the filter that keeps texts without a near copy out of the last shuffle: 8 MB, at any table size.
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(texts, size: int) -> Iterator[np.ndarray]:
@@ -176,6 +178,28 @@ def confirmed(values: list[bytes], percent: int) -> np.ndarray:
     return _clusters(len(sets), near)
 
 
+def is_probably_in(ids: DataFrame) -> Callable[[str], Column]:
+    """A test for a column: true for every given doc_id and, by chance, for few others.
+
+    It is a Bloom filter with one hash, built as bitmaps by Spark. The more ids
+    there are, the more others pass, so whoever uses it checks again.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
+    maps = ids.select(place("doc_id").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("number")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()
+    width = 1 << 12
+    filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for number, bits in maps:
+        filled[(number - 1) * width : number * width] = np.frombuffer(bits, dtype=np.uint8)
+
+    @F.pandas_udf("boolean")
+    def test(at: pd.Series) -> pd.Series:
+        bit = at.to_numpy() - 1
+        return pd.Series(filled[bit >> 3] >> (bit & 7) & 1 == 1)
+
+    return lambda name: test(place(name))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id, kept) for all documents.
 
@@ -209,7 +233,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = (docs.select("doc_id", "text").join(families.join(sizes, "family"), "doc_id").dropDuplicates(["doc_id"])
+    texts = (docs.select("doc_id", "text").where(is_probably_in(families)("doc_id")).join(families.join(sizes, "family"), "doc_id").dropDuplicates(["doc_id"])
              .mapInPandas(full_sets, f"doc_id {kind}, family {kind}, members long, data binary"))
     links = cut_lineage(linked(in_blocks(texts, "family", F.col("members")), "family", "data",
                                lambda values: confirmed(values, percent)).distinct())
