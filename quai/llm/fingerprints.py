@@ -31,10 +31,9 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _modulo(x: np.ndarray) -> np.ndarray:
-    """x modulo 2**31 - 1 for x below 2**62, without a division."""
-    x = (x & PRIME) + (x >> np.uint64(31))
-    x = (x & PRIME) + (x >> np.uint64(31))
-    return np.where(x >= PRIME, x - PRIME, x)
+    """x modulo 2**31 - 1 for x below 2**62 - 1, without a division."""
+    x = (x & PRIME) + (x >> np.uint64(31))  # now below twice the prime
+    return np.minimum(x, x - PRIME)  # below zero wraps around to a large number
 
 
 def powers(base: int, count: int) -> np.ndarray:
