@@ -8,8 +8,9 @@ entropy and is no content; one whose text differs on nearly every page is. Copie
 of a page count once, so they do not make its text look like a notice. Sites with
 few pages are judged by the tree merged over all sites as well.
 
-Names such as "sidebar" in a class or id only lower a container's importance, and
-a container with most of a site's varying text stays whatever its name or entropy.
+Forms and containers with a name such as "sidebar" in their class or id go as well,
+unless nearly all varying text of the site is in them, as in a wrapper named after
+the sidebar beside it.
 """
 
 from __future__ import annotations
@@ -29,14 +30,15 @@ LEAST_PAGES = 5
 ENOUGH_PAGES = 200
 #: Share of the largest possible entropy below which a container is left out.
 LEAST_IMPORTANCE = 0.75
-#: Weight of a container's importance if its class or id has one of APART_NAMES.
-NAMED_WEIGHT = 0.8
-
-#: Elements whose contents are never running text.
-HIDDEN = ("script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "math", "textarea")
-#: Elements that HTML defines for something other than the main content.
-APART = {"nav", "header", "footer", "aside", "dialog", "menu", "button", "select", "option", "fieldset",
-         "figcaption", "label"}
+#: Part of a site's varying text from which a container is a wrapper, whatever its name.
+WRAPPING = 0.9
+
+#: Elements with raw text, which ends only at their closing tag.
+RAW = ("script", "style", "title", "textarea")
+#: Other elements whose contents are never running text. They may close themselves or lack an end.
+HIDDEN = ("template", "noscript", "svg", "iframe", "object")
+#: Elements that HTML defines for something other than the main content. An article's own header is part of it.
+APART = {"nav", "header", "footer", "aside", "dialog", "menu", "button", "select", "option", "fieldset", "label"}
 #: Words in a class or id that hint at the same.
 APART_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo promotion related share
@@ -44,14 +46,15 @@ sharing sidebar social sponsor sponsored subscribe widget""".split())
 #: Elements that HTML defines for the main content; entropy does not remove them.
 MAIN = {"article", "main", "body", "html"}
 #: Container elements: the nodes of the style tree.
-CONTAINERS = APART | MAIN | {"div", "section", "form", "ul", "ol", "dl", "table", "figure", "details", "center"}
+CONTAINERS = APART | MAIN | {"div", "section", "form", "ul", "ol", "dl", "table", "figure", "figcaption", "details", "center"}
 #: Elements that begin and end a block of text.
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "hr",
                        "blockquote", "address", "caption", "thead", "tbody", "tfoot", "summary"}
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:[^>]*[^>/])?>.*?</(?P=hidden)\s*>|<[!?][^>]*>"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -70,15 +73,15 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     for token in _TOKEN.finditer(html):
         text.append(html[at : token.start()])
         at = token.end()
-        name = (token[3] or "").lower()
+        name = (token["name"] or "").lower()
         if name == "br":
             text.append(" ")
         if name not in BLOCKS:
             continue
         yield from block()
         if name in CONTAINERS:
-            if not token[2]:
-                names = " ".join(sorted(" ".join("".join(n) for n in _NAMES.findall(token[4])).split()))
+            if not token["end"]:
+                names = " ".join(sorted(" ".join("".join(n) for n in _NAMES.findall(token["rest"])).split()))
                 path.append(f"{name} {names}".strip())
             else:
                 depth = next((i for i in reversed(range(len(path))) if path[i].split(" ")[0] == name), None)
@@ -89,16 +92,22 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 def has_apart_name(element: str) -> bool:
-    """Whether the class or id of a path's element hints that it is not main content."""
+    """Whether a path's element is a form, or its class or id hints that it is not main content."""
     name, *names = element.split(" ")
-    return name not in MAIN and any(
+    return name == "form" or name not in MAIN and any(
         not APART_NAMES.isdisjoint(re.split(r"[-_]+|(?<=[a-z])(?=[A-Z])", n)) or n.lower() in APART_NAMES for n in names)
 
 
 @lru_cache(1 << 14)
 def node_of(path: tuple[str, ...]) -> int | None:
     """Number of a path's node in the style tree; None within elements that are never main content."""
-    return hash_text("/".join(path)) if APART.isdisjoint(e.split(" ")[0] for e in path) else None
+    article = False
+    for element in path:
+        name = element.split(" ")[0]
+        if name in APART and not (name == "header" and article):
+            return None
+        article |= name == "article"
+    return hash_text("/".join(path))
 
 
 @lru_cache(1 << 14)
@@ -175,17 +184,13 @@ def unimportant(nodes: DataFrame) -> DataFrame:
     totals = sites.groupBy("host").agg(F.sum("varying").alias("total"))
     named = sites.select("host", "node", "varying", F.explode("named").alias("name"))
     minor = (named.groupBy("host", "name").agg(F.sum("varying").alias("inside")).join(totals, "host")
-             .where("2 * inside <= total").select("host", "name"))
+             .where(F.col("inside") <= WRAPPING * F.col("total")).select("host", "name"))
     hinted = named.join(minor, ["host", "name"]).select("host", "node").distinct().withColumn("hinted", F.lit(True))
 
-    enough = F.when(F.col("pages") >= ENOUGH_PAGES, F.col("importance")).when(
-        F.col("all_pages") >= ENOUGH_PAGES, F.col("all_importance"))
-    low = ~F.col("main") & (is_low("importance", "pages")
-                            | (F.col("pages") < ENOUGH_PAGES) & is_low("all_importance", "all_pages"))
-    # With too few pages to tell, the name decides.
-    low_by_name = F.col("hinted").isNotNull() & F.coalesce(enough * NAMED_WEIGHT < LEAST_IMPORTANCE, F.lit(True))
+    low = ~F.col("main") & (2 * F.col("varying") <= F.col("total")) & (
+        is_low("importance", "pages") | (F.col("pages") < ENOUGH_PAGES) & is_low("all_importance", "all_pages"))
     return (sites.join(everywhere, "node").join(totals, "host").join(hinted, ["host", "node"], "left")
-            .where((low | low_by_name) & (2 * F.col("varying") <= F.col("total"))).select("host", "node"))
+            .where(low | F.col("hinted").isNotNull()).select("host", "node"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 
 #: Multiplier of the polynomial word hash; odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+#: Words from this many bytes on get a hash of their own: modulo a power of two, patterned long ones can collide.
+LONG_WORD = 128
 #: Texts are hashed in slices of about this many bytes, which bounds the work arrays.
 SLICE_BYTES = 1 << 20
 #: Texts that a task works on together have about this many characters.
@@ -101,7 +104,10 @@ def split_words(texts: Sequence[bytes], kinds: np.ndarray = WORDS) -> Words:
         first, last = edge[:-1][word], edge[1:][word]
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(BASE, len(data))[: len(data)], out=sums[1:])
-        hashes.append(mixed((sums[last] - sums[first]) * _power_table(inverse_base, len(data))[first]))
+        found = mixed((sums[last] - sums[first]) * _power_table(inverse_base, len(data))[first])
+        for i in np.flatnonzero(last - first >= LONG_WORD).tolist():
+            found[i] = int.from_bytes(blake2b(data[first[i] : last[i]], digest_size=8).digest(), "little")
+        hashes.append(found)
         at = np.concatenate(([0], np.cumsum([len(t) + 1 for t in part]))) + 1
         bounds = np.searchsorted(first, at)
         origin = np.repeat(at[:-1], np.diff(bounds))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quai.llm.bpe import encoder
 from quai.llm.fingerprints import PrefixHashes, fingerprint_of, shared_part
 from quai.llm.languages import held_out, profiles, with_language
 from quai.llm.near_duplicates import near_duplicates
@@ -21,6 +22,7 @@ from quai.llm.repeats import without_repeats
 from quai.llm.resampling import resampled
 from quai.llm.shards import interleaved_shards
 from quai.llm.tokens import with_decoded_text, with_token_ids
+from quai.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, `group` string, band string"
@@ -198,6 +200,35 @@ def test_notices_of_small_sites_go_at_any_table_size(spark):
     assert page_texts(spark, rows) == [f"text {i} of this page" for i in range(6014)]
 
 
+@pytest.mark.parametrize("count", [1, 100, 200, 300])
+def test_comments_and_forms_go_at_any_size_of_site(spark, count):
+    # Made-up pages whose comments are longer than the article and differ on every page.
+    page = ('<body><article>story {0}</article><div class="comments">I think that {0} is wrong, says reader {0}</div>'
+            '<form>your name {0}</form></body>')
+    assert page_texts(spark, [("http://a.example/", page.format(i)) for i in range(count)]) == [f"story {i}" for i in range(count)]
+
+
+def test_unusual_markup_keeps_the_article(spark):
+    # Made-up pages: no end of the head, empty drawings, an article's own header, a caption and a formula.
+    pages = ['<html><head><title>t</title><meta charset="utf-8"><body><p>one</p></body></html>',
+             '<body><p>one <svg/>two</p><svg width="1"/><p>three</p><svg><text>no</text></svg><iframe><p>four</p></body>',
+             '<body><header>site</header><article><header><h1>Title</h1></header><figure><img><figcaption>caption</figcaption></figure>'
+             '<p>as <math><mi>x</mi></math> grows</p><footer>by me</footer></article></body>']
+    got = page_texts(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)])
+    assert got == ["one", "one two\nthree\nfour", "Title\ncaption\nas x grows"]
+
+
+def test_long_words_with_a_pattern_stay_apart(vocabulary):
+    # The two words are complements: any polynomial hash modulo 2**64 is the same for both.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    hashes = split_words([one.encode(), other.encode()]).hashes
+    assert hashes[0] != hashes[1]
+    library, coder = Tokenizer.from_file(vocabulary), encoder(vocabulary)
+    for text in (one, other):
+        assert coder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_languages_on_held_out_documents(spark, tables_root):
     docs = spark.read.parquet(f"{tables_root}/documents.parquet").withColumn("test", held_out(F.col("doc_id")))
     got = with_language(docs, profiles(docs.where("not test"))).where("test").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()
