@@ -1,11 +1,11 @@
 """The topic archiver: drains topics into JSON array documents of at most C messages.
 
 Each micro-batch cuts its records, in offset order, into documents of at
-most ``cap`` records; each document becomes one object under
-``objects/topic=<t>/document_id=<id>/`` and one manifest row naming its
-archive key ``data/<topic>/batch_<yyyy-MM-dd-HHmmss>-<document_id>.json``.
-Documents are numbered on from those of earlier batches, so a replayed
-batch gives the same numbers and rewrites its objects in place.
+most ``cap`` records; each document becomes one object
+``data/<topic>/batch_<yyyy-MM-dd-HHmmss>-<document_id>.json`` and one row of
+the manifest. Documents are numbered on from those of earlier batches. The
+manifest is written last, and a replayed batch replaces its part of it, so
+objects of an attempt that failed are listed nowhere.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quai.functions.json import FEED_TOPICS
 from quai.sources.topics import decoded_value_text, read_topics_stream
+from quai.streaming.object_store import read_objects, write_objects
 from quai.streaming.sinks import read_batches, write_batch
 
 #: Messages per archive document, as the archiver has always written them.
@@ -73,10 +74,6 @@ class Archiver:
         self.cap = cap
         self._next: tuple[int, int] | None = None
 
-    @property
-    def objects_path(self) -> str:
-        return f"{self.out}/objects"
-
     @property
     def manifest_path(self) -> str:
         return f"{self.out}/manifest"
@@ -92,9 +89,7 @@ class Archiver:
         first = self._first_id(batch.sparkSession, batch_id)
         docs = with_archive_key(pack_documents(batch, first, self.cap), dt.datetime.now(dt.timezone.utc)).persist()
         try:
-            (docs.select("topic", "document_id", F.col("document").alias("value"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("topic", "document_id").text(self.objects_path))
+            write_objects(docs, self.out)
             write_batch(docs.drop("document"), batch_id, self.manifest_path)
             self._next = batch_id + 1, docs.agg(F.coalesce(F.max("document_id") + 1, F.lit(first))).first()[0]
         finally:
@@ -137,6 +132,4 @@ def read_archive(spark: SparkSession, out: str) -> DataFrame:
     manifest = read_batches(spark, f"{out}/manifest", MANIFEST_SCHEMA).drop("batch_id")
     if manifest.isEmpty():
         return manifest.withColumn("document", F.lit(None).cast("string")).select(*ARCHIVE_COLUMNS)
-    # A document may hold line breaks of its own; the last one ends the file.
-    objects = spark.read.text(f"{out}/objects", wholetext=True).withColumn("document", F.rtrim("value", F.lit("\n")))
-    return manifest.join(objects, ["topic", "document_id"]).select(*ARCHIVE_COLUMNS)
+    return manifest.join(read_objects(spark, out, "data"), "object_key").select(*ARCHIVE_COLUMNS)

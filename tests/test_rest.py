@@ -7,7 +7,10 @@ import os
 
 import pytest
 
+from quai.plans.rest import fetch_reports_by_line
+from quai.sources.feed_source import register_feed
 from quai.sources.rest import MOST_PAGES, build_url, fetch_one, http_get, land, paged_fetch
+from tests.tables import HEADER, station_line, write_stations
 
 BASE, ENDPOINT = "https://feed.invalid/v2", "line_reports/line_reports"
 SINCE = {"since": "20260301T070000", "count": 100}
@@ -34,6 +37,25 @@ def test_paged_fetch_plans_from_first_page_and_lands_once(spark, workdir):
     assert len({r.fetch_id for r in rows}) == 3
 
 
+@pytest.mark.parametrize("together", [2, 10])
+def test_feed_is_readable_as_a_data_source(spark, together):
+    register_feed(spark, "made-up", answers("730"), retries=0)
+    feed = spark.read.format("line_report_feed").options(baseUrl=BASE, runId=4, pagesPerTask=together, **SINCE)
+    rows = feed.load().collect()
+    assert sorted((r.start_page or 0, r.status) for r in rows) == [(i, 404 if i == 2 else 200) for i in range(8)]
+    assert {r.fetch_id for r in rows} == {4 * MOST_PAGES + i for i in [0, *range(2, 9)]}
+    assert feed.load().rdd.getNumPartitions() == 1 + -(-7 // together)
+    register_feed(spark, "wrong", answers("730"), retries=0)
+    assert [(r.start_page, r.status) for r in feed.load().collect()] == [(None, 401)]
+
+
+def test_reports_are_fetched_once_per_line(spark, workdir):
+    write_stations(spark, workdir, {"f.csv": [HEADER] + [station_line("A", f12=n) for n in ("C1", "C1", "C2", "")]})
+    got = fetch_reports_by_line(spark, workdir, BASE, transport=lambda url, headers, timeout: (200, url)).collect()
+    assert sorted((r.line_ref, r.status, r.body) for r in got) == [
+        (ref, 200, f"{BASE}/{ref}/line_reports") for ref in ("line:RVL:C1", "line:RVL:C2")]
+
+
 def test_failed_first_page_plans_nothing(spark):
     rows = paged_fetch(spark, BASE, SINCE["since"], run_id=1, transport=answers(250)).collect()
     assert [(r.start_page, r.status) for r in rows] == [(None, 401)]
