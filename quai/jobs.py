@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quai.functions.times import feed_stamp
-from quai.plans import archive, feed, stations, topics
+from quai.plans import archive, feed, stations, text, topics
 from quai.sources.rest import Transport, http_get, land, paged_fetch
 from quai.sources.tables import FEED_PAGES, read_table, table_path
 from quai.sources.topics import publish
@@ -69,6 +69,12 @@ def station_directory(spark: SparkSession, root: str, out: str, rejects_target:
     return spark.read.parquet(out)
 
 
+def effect_classifier(spark: SparkSession, root: str, out: str) -> float:
+    """Write the predicted effect of every current disruption and return the accuracy on those held out."""
+    _write(text.effect_classifier(spark, root), out)
+    return text.held_out_accuracy(spark.read.parquet(out))
+
+
 def topic_items(spark: SparkSession, root: str, out: str, rejects_target: str) -> DataFrame:
     """Write the item-level view of the topics and the records that are not valid JSON."""
     _write(topics.topic_items(spark, root), out)

@@ -79,18 +79,18 @@ def zones_by_line(lines: DataFrame, keys: list[str], zone: str = "zone_id",
                   partitions: int | None = None) -> DataFrame:
     """Per key: station-line count and the sorted list of zone ids, duplicates kept.
 
-    Count and list come from one aggregation over one shuffle. The list of a
-    key holds one entry per station line of that key, which is the result
-    itself; callers that only need counts use :func:`count_by_line`. With
-    ``partitions``, rows are hash-partitioned by key into that many
-    partitions first; the aggregation reuses that partitioning, so it is
-    still one exchange.
+    Lines are first counted per key and zone, over which those of a hot key
+    spread; only the counts meet at the key. Its list then is as long as the
+    result asks; callers that only need counts use :func:`count_by_line`.
+    With ``partitions``, rows are hash-partitioned by key into that many
+    partitions first, and both aggregations reuse that partitioning.
     """
     if partitions:
         lines = lines.repartition(partitions, *keys)
-    return (lines.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n_stations"),
-                 F.sort_array(F.collect_list(zone)).alias("zone_ids")))
+    counted = lines.groupBy(*keys, F.col(zone).alias("_zone")).agg(F.count(F.lit(1)).alias("_n"))
+    zones = F.sort_array(F.collect_list(F.when(F.col("_zone").isNotNull(), F.struct("_zone", "_n"))))
+    return counted.groupBy(*keys).agg(F.sum("_n").alias("n_stations"), zones.alias("_zones")).select(
+        *keys, "n_stations", F.flatten(F.transform("_zones", lambda z: F.array_repeat(z["_zone"], z["_n"].cast("int")))).alias("zone_ids"))
 
 
 def count_by_line(lines: DataFrame, keys: list[str]) -> DataFrame:

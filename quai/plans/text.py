@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
@@ -34,7 +36,7 @@ def title_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def disruption_text_search(spark: SparkSession, root: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Current disruptions whose title or message mentions ``term``, ignoring case, accents and markup."""
-    q = fold_text(term)
+    q = fold_text(re.sub("<[^>]*>", "", term))
     cur = _current(spark, root, "effect", "title", "texts")
     joined = F.array_join(F.transform(F.coalesce("texts", F.array()), lambda t: strip_tags(t)), "\u0001")
     hits = cur.select("id", "updated_at", "effect", "title", fold_accents(joined).alias("_f"))

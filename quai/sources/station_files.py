@@ -59,15 +59,18 @@ def read_staged_files(spark: SparkSession, target: str) -> DataFrame:
 def read_text_files(spark: SparkSession, uri: str) -> DataFrame:
     """Scan text files (any Hadoop URI or glob) as (file_name, line_no, line), one row per line.
 
-    Each file is read whole so that line numbers are exact; a final line
-    terminator does not make an extra empty line. The scan of a landed
-    export, before it becomes ``station_text``.
+    Large files are read in blocks by several tasks. Row ids count up within a
+    block, and the sizes of the blocks before it give the number of its first
+    line. A final line terminator does not make an extra empty line.
     """
-    files = spark.read.text(uri, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.split("value", "\r?\n", -1).alias("_l"))
-    trimmed = F.when(F.element_at("_l", -1) == "", F.slice("_l", 1, F.size("_l") - 1)).otherwise(F.col("_l"))
-    return files.select("file_name", F.posexplode(trimmed).alias("line_no", "line")).select(
-        "file_name", F.col("line_no").cast("bigint").alias("line_no"), "line")
+    lines = spark.read.text(uri, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.regexp_replace("value", "\r$", "").alias("line"))
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("_start", F.coalesce(F.sum("_lines").over(before), F.lit(0))).drop("_lines")
+    return lines.join(starts, ["file_name", "_block"]).select(
+        "file_name", (F.col("_start") + F.col("_id") - F.col("_first")).alias("line_no"), "line")
 
 
 def csv_fields(line: Column, width: int = WIDTH) -> Column:

@@ -64,3 +64,15 @@ def test_command_line_prints_first_rows(spark, workdir, capfd):
     assert main(["preview", "station_zones_by_line", "--tables", workdir, "--rows", "2"]) == 0
     shown = capfd.readouterr().out
     assert " A|" in shown and " B|" in shown and " C|" not in shown
+
+
+def test_classifier_job_reports_its_accuracy_on_held_out_ids(spark, tables_root, workdir):
+    assert jobs.effect_classifier(spark, tables_root, f"{workdir}/effects") >= 0.8
+    assert spark.read.parquet(f"{workdir}/effects").where("held_out").count() > 0
+
+
+def test_station_directory_sets_lines_aside(spark, workdir):
+    lines = [station_line("A", "1", f3="s1", f4="Nord"), station_line("A", "1"), station_line("B", "1", width=20, f3="s2")]
+    write_stations(spark, workdir, {"f.csv": [HEADER, *lines]})
+    assert [r.station_id for r in jobs.station_directory(spark, workdir, f"{workdir}/out", f"{workdir}/rejects").collect()] == ["s1"]
+    assert sorted(r.line_no for r in spark.read.parquet(f"{workdir}/rejects").collect()) == [2, 3]

@@ -1,8 +1,9 @@
-"""Physical plans: one shuffle for the flagship, pushdown and pruning at the scan, no Python in hot paths."""
+"""Physical plans: counts before lists in the flagship, pushdown and pruning at the scan, no Python in hot paths."""
 
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from quai.plans import disruptions, feed, stations
@@ -23,9 +24,10 @@ def test_flagship_plan(spark, tables_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     main = p.split("===== Subqueries =====")[0]
     tree = main.split("\n\n")[0]
-    assert tree.count("Exchange (") == 1
-    assert "Arguments: hashpartitioning(line_id" in main
-    assert "partial_count(1), partial_collect_list" in main
+    # Lines spread by line and zone first; only their counts meet at the line.
+    assert tree.count("Exchange (") == 2
+    assert re.search(r"Arguments: hashpartitioning\(line_id#\d+, \w+#\d+, \d", main) and re.search(r"hashpartitioning\(line_id#\d+, \d", main)
+    assert "partial_count(1)" in main
     assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
     assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,0)]" in p
 

@@ -50,7 +50,8 @@ def test_similar_titles_equal_brute_force(spark, notices):
 def test_text_search_ignores_case_accents_and_tags(spark, notices):
     got = {r.id for r in text.disruption_text_search(spark, notices, "ascenseur").collect()}
     assert got == {"d4", "d7"}
-    assert {r.id for r in text.disruption_text_search(spark, notices, "HORS SERVICE").collect()} == {"d4"}
+    for term in ("HORS SERVICE", "<i>hors</i> service"):
+        assert {r.id for r in text.disruption_text_search(spark, notices, term).collect()} == {"d4"}
 
 
 def test_title_words_fold_composed_and_decomposed_accents(spark, notices):
