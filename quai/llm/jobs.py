@@ -57,6 +57,18 @@ def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     return resampled(read_table(spark, tables, "documents"), targets, DRAWN_SHARE).withColumn("kept", F.lit(True))
 
 
+def wanted_documents(spark: SparkSession, tables: str, share: float = 0.5) -> DataFrame:
+    """A share of the documents, drawn for their likeness to good ones, without those labelled toxic.
+
+    Documents whose id ends in 0 to 4 teach nothing, so their labels can test the draw.
+    """
+    labels = read_table(spark, tables, "labels")
+    docs = (read_table(spark, tables, "documents").select("doc_id", "text").where(F.col("text").isNotNull())
+            .join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_anti"))
+    targets = labels.where("quality = 1 and toxic = 0 and abs(doc_id) % 10 >= 5")
+    return docs.join(resampled(docs, targets, share).select("doc_id"), "doc_id", "left_semi")
+
+
 def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """24 shards with the corpus's mixture of sources and row counts at most one apart."""
     text = F.coalesce("text", F.lit(""))
