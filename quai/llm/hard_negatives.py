@@ -113,7 +113,7 @@ def _matrix(packed: pd.Series, kind: str, width: int | None) -> np.ndarray:
 
 def positives_in(tile: Tile, block: pd.DataFrame, vectors: np.ndarray, angle: np.ndarray, count: int) -> Iterator[tuple]:
     """(anchor, id, score) of the best rows with each anchor's own label."""
-    labels, ids = block["label"].to_numpy(), block["id"].to_numpy()
+    labels, ids = block["label"].to_numpy(), block["anchor"].to_numpy()
     _, high = tile.bounds(vectors, angle)
     own = (tile.window_labels[0] <= labels[:, None]) & (labels[:, None] <= tile.window_labels[1])
     high = np.where(own, high, -np.inf)
@@ -134,7 +134,7 @@ def positives_in(tile: Tile, block: pd.DataFrame, vectors: np.ndarray, angle: np
 def negatives_in(tile: Tile, block: pd.DataFrame, vectors: np.ndarray, angle: np.ndarray, count: int,
                  least_percent: int) -> Iterator[tuple]:
     """(anchor, positive, positive score, id, score) of the best rows of other labels in each positive's range."""
-    labels, ids = block["label"].to_numpy(), block["id"].to_numpy()
+    labels, ids = block["label"].to_numpy(), block["anchor"].to_numpy()
     low, high = tile.bounds(vectors, angle)
     positives = [np.asarray(p, dtype=np.float64) for p in block["positive_scores"]]
     lowest = np.array([p.min() for p in positives])[:, None] * least_percent / 100
@@ -154,7 +154,7 @@ def _meet(rows: DataFrame, anchors: DataFrame, tiles: int, blocks: int, size: in
           find: Callable[..., Iterator[tuple]]) -> DataFrame:
     """Bring each tile of rows together with each block of anchors and return what ``find`` yields."""
     names = [field.split()[0] for field in schema.split(", ")]
-    part = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    part = lambda name, count: F.pmod(F.xxhash64(name), F.lit(count)).cast("int")
     each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def within(tile: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
@@ -165,8 +165,8 @@ def _meet(rows: DataFrame, anchors: DataFrame, tiles: int, blocks: int, size: in
             found = list(find(tile, block, _matrix(block["vector"], "<f8", size), _matrix(block["angles"], "<f4", None)))
         return pd.DataFrame(found, columns=names)
 
-    return (rows.withColumn("tile", part(tiles)).withColumn("block", each(blocks)).groupBy("tile", "block")
-            .cogroup(anchors.withColumn("block", part(blocks)).withColumn("tile", each(tiles)).groupBy("tile", "block"))
+    return (rows.withColumn("tile", part("id", tiles)).withColumn("block", each(blocks)).groupBy("tile", "block")
+            .cogroup(anchors.withColumn("block", part("anchor", blocks)).withColumn("tile", each(tiles)).groupBy("tile", "block"))
             .applyInPandas(within, schema))
 
 
@@ -200,16 +200,16 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, count: int = 5, least_per
 
     rows = cut_lineage(given.mapInArrow(prepare, "id long, label long, vector binary, angles binary"))
     least = F.min(F.struct("label", "vector", "angles")).alias("_row")
-    anchors = cut_lineage(rows.where(is_anchor).groupBy("id").agg(least).select("id", "_row.*"))
+    anchors = cut_lineage(rows.where(is_anchor).groupBy(F.col("id").alias("anchor")).agg(least).select("anchor", "_row.*"))
     tiles, blocks = -(-rows.count() // TILE) or 1, -(-anchors.count() // BLOCK) or 1
 
-    best = Window.partitionBy("id").orderBy(F.desc("score"), "other")
-    positives = (_meet(rows, anchors, tiles, blocks, size, "id long, other long, score long",
+    best = Window.partitionBy("anchor").orderBy(F.desc("score"), "other")
+    positives = (_meet(rows, anchors, tiles, blocks, size, "anchor long, other long, score long",
                        lambda *given: positives_in(*given, count))
-                 .withColumn("place", F.row_number().over(best)).where(F.col("place") <= count).groupBy("id")
+                 .withColumn("place", F.row_number().over(best)).where(F.col("place") <= count).groupBy("anchor")
                  .agg(F.collect_list("other").alias("positive_ids"), F.collect_list("score").alias("positive_scores")))
     near = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
-    return (_meet(rows, cut_lineage(anchors.join(positives, "id")), tiles, blocks, size,
+    return (_meet(rows, cut_lineage(anchors.join(positives, "anchor")), tiles, blocks, size,
                   "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long",
                   lambda *given: negatives_in(*given, count, least_percent))
             .withColumn("rank", F.row_number().over(near)).where(F.col("rank") <= count)

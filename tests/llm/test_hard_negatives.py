@@ -48,6 +48,7 @@ def test_hard_negatives_match_a_full_comparison(spark, monkeypatch, rows, tile):
     df = spark.createDataFrame(rows + rows[:40], COLUMNS).repartition(4)
     got = sorted(tuple(r) for r in hard_negatives(df, "id % 4 = 0").collect())
     assert got == brute_force(rows, lambda i: i % 4 == 0)
+    assert hard_negatives(df, "id % 4 = 0").count() == len(got)
 
 
 def test_bounds_hold_for_every_pair(rows):
