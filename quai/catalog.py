@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quai.plans import archive, disruptions, feed, geo, graph, ingest, lines, stations, streams, text, topics
+from quai.plans import archive, disruptions, feed, geo, graph, history, ingest, lines, stations, streams, text, topics
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_zones_by_line": stations.station_zones_by_line,
@@ -98,10 +98,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "zones_cut_off_at": graph.zones_cut_off_at,
     "line_availability": lines.line_availability,
     "line_report_payload_changes": lines.line_report_payload_changes,
+    "disruption_history": history.disruption_history,
+    "topic_restore": archive.topic_restore,
+    "journeys_around_disruptions": graph.journeys_around_disruptions,
+    "stream_line_status": streams.stream_line_status,
 }
 
 #: Queries that write outputs of their own (staging, archive, stream state) besides returning a result.
 WRITING = {"feed_ingest_run", "stage_station_file", "topics_to_archive", "stream_archive_restart", "archive_compaction",
            "stream_station_summary", "stream_feed_to_topics", "stream_disruption_versions",
            "stream_topic_window_counts", "stream_latest_report_per_line", "stream_disruption_upsert",
-           "stream_landing_delay"}
+           "stream_landing_delay", "stream_line_status", "topic_restore"}

@@ -80,6 +80,32 @@ def bfs_distances(edges: DataFrame, seeds: DataFrame, max_depth: int | None = No
     return reached
 
 
+def fewest_rides(served: DataFrame, starts: DataFrame) -> DataFrame:
+    """One way with the fewest lines from the start zones to every zone in reach.
+
+    ``served`` holds distinct (zone_id, line_ref) and ``starts`` distinct zone_id.
+    Rows are (zone_id, lines, boarded): the lines ridden and the zones where they are
+    boarded. Each round boards the lines that serve the zones just reached, then gets
+    off at their zones. Every line and zone is visited once, so the work grows with
+    ``served`` and not with the pairs of zones that a line connects.
+    """
+    none = F.array().cast("array<string>")
+    new = cut_lineage(starts.select("zone_id", none.alias("lines"), none.alias("boarded")))
+    zones, ridden, depth = new, new.select(F.lit(None).cast("string").alias("line_ref")).limit(0), 0
+    while not new.isEmpty():
+        depth += 1
+        boarded = served.join(ridden, "line_ref", "left_anti").join(new, "zone_id").groupBy("line_ref").agg(
+            F.min(F.struct("zone_id", "lines", "boarded")).alias("_from"))
+        rides = cut_lineage(boarded.select("line_ref", F.concat("_from.lines", F.array("line_ref")).alias("lines"),
+                                           F.concat("_from.boarded", F.array("_from.zone_id")).alias("boarded")))
+        new = cut_lineage(served.join(zones, "zone_id", "left_anti").join(rides, "line_ref").groupBy("zone_id").agg(
+            F.min(F.struct("lines", "boarded")).alias("_by")).select("zone_id", "_by.lines", "_by.boarded"))
+        zones, ridden = zones.unionByName(new), ridden.unionByName(rides.select("line_ref"))
+        if depth % CHECKPOINT_EVERY == 0:
+            zones, ridden = cut_lineage(zones), cut_lineage(ridden)
+    return zones
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 500) -> DataFrame:
     """PageRank on an undirected graph with dangling mass spread uniformly.

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quai.operators.graph import bfs_distances, both_directions, connected_components, pagerank
+from quai.operators.graph import bfs_distances, both_directions, connected_components, fewest_rides, pagerank
 from quai.operators.stations import LINE_REF_NUMBER, ZONE_ID, data_lines, line_ref_of, line_zone_pairs, with_fields
 from quai.plans.disruptions import DEFAULT_ACTIVE_AT, interrupted_periods
 from quai.sources.tables import STATION_TEXT, cut_lineage, read_table
@@ -104,18 +104,23 @@ def line_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return ranks.select(F.col("node").alias("line_id"), F.col("pr").alias("pagerank"))
 
 
+def _zones_of_lines(spark: SparkSession, root: str, at: dt.datetime) -> DataFrame:
+    """Distinct (zone_id, line_ref) of the station export, and whether the line is ``stopped`` at an instant."""
+    lines = with_fields(data_lines(read_table(spark, root, STATION_TEXT)), zone_id=ZONE_ID, ref=LINE_REF_NUMBER)
+    served = lines.where("zone_id != '' and ref != ''").select("zone_id", line_ref_of(F.col("ref")).alias("line_ref")).distinct()
+    t = F.lit(at).cast("timestamp")
+    stopped = interrupted_periods(spark, root).where((F.col("begin") <= t) & (F.col("end") >= t)).select(
+        "line_ref", F.lit(True).alias("stopped")).distinct()
+    return cut_lineage(served.join(stopped, "line_ref", "left").withColumn("stopped", F.coalesce("stopped", F.lit(False))))
+
+
 def zones_cut_off_at(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_ACTIVE_AT) -> DataFrame:
     """Zones that interrupted lines cut off from the main network at an instant.
 
     Lines and the zones they serve are the two kinds of nodes of one graph, so a
     line with many zones needs as many links, not one for each pair of them.
     """
-    lines = with_fields(data_lines(read_table(spark, root, STATION_TEXT)), zone_id=ZONE_ID, ref=LINE_REF_NUMBER)
-    served = lines.where("zone_id != '' and ref != ''").select("zone_id", line_ref_of(F.col("ref")).alias("line_ref")).distinct()
-    t = F.lit(at).cast("timestamp")
-    stopped = interrupted_periods(spark, root).where((F.col("begin") <= t) & (F.col("end") >= t)).select(
-        "line_ref", F.lit(True).alias("stopped")).distinct()
-    served = cut_lineage(served.join(stopped, "line_ref", "left").withColumn("stopped", F.coalesce("stopped", F.lit(False))))
+    served = _zones_of_lines(spark, root, at)
 
     # A zone's node sorts before any line's, so each group is named by its smallest zone.
     zone, line = F.concat(F.lit("0"), "zone_id"), F.concat(F.lit("1"), "line_ref")
@@ -126,3 +131,19 @@ def zones_cut_off_at(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_A
     main = sizes.agg(F.min(F.struct(-F.col("group_size"), "label"))["label"]).scalar()
     return (zones.withColumn("node", zone).join(groups, "node").join(sizes, "label").where(F.col("label") != main)
             .select("zone_id", "lines", "running", "group_size"))
+
+
+def journeys_around_disruptions(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_ACTIVE_AT,
+                                start_zone: str | None = None) -> DataFrame:
+    """A journey with the fewest changes to every zone that running lines reach at an instant.
+
+    It starts in ``start_zone``, by default the zone with the most lines. ``lines``
+    and ``change_zones`` are in riding order.
+    """
+    served = _zones_of_lines(spark, root, at)
+    start = F.lit(start_zone) if start_zone is not None else busiest_zone(served)
+    starts = served.where(F.col("zone_id") == start).select("zone_id").distinct()
+    rides = fewest_rides(served.where("not stopped").select("zone_id", "line_ref"), starts)
+    return rides.where(F.size("lines") > 0).select(
+        "zone_id", (F.size("lines") - 1).alias("changes"), "lines",
+        F.slice("boarded", 2, F.size("boarded")).alias("change_zones"))

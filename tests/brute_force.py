@@ -7,6 +7,7 @@ import datetime as dt
 import email.utils
 import json
 import os
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -74,13 +75,18 @@ def paced_refetch_plan(root: str) -> list[tuple]:
     return out
 
 
-def zones_cut_off_at(root: str, at: dt.datetime) -> list[tuple]:
+def lines_of_zones(root: str, at: dt.datetime) -> tuple[dict[str, set], set]:
+    """Lines that serve each zone, and the lines stopped at an instant."""
     served = defaultdict(set)
     for r in station_lines(root):
         f = r["line"].split(";")
         if len(f) > 12 and f[7] and f[12]:
             served[f[7]].add("line:RVL:" + f[12])
-    stopped = {line for line, begin, end in interruptions(root) if begin <= at <= end}
+    return served, {line for line, begin, end in interruptions(root) if begin <= at <= end}
+
+
+def zones_cut_off_at(root: str, at: dt.datetime) -> list[tuple]:
+    served, stopped = lines_of_zones(root, at)
     zones_of, group = defaultdict(set), {}
     for zone, lines in served.items():
         for line in lines - stopped:
@@ -176,3 +182,77 @@ def feed_ingest_run(root: str) -> list[tuple]:
                     out += [(run, number or 0, t, json.dumps(body.get(t)), len(body[t]) if isinstance(body.get(t), list) else None)
                             for t in TOPICS]
     return out
+
+
+def fewest_changes(served: dict[str, set], start: str) -> dict[str, int]:
+    """Fewest changes of line from a zone to every other one in reach."""
+    lines, changes, reached = set(), {start: -1}, {start}
+    while reached:
+        boarded = {line for zone in reached for line in served[zone]} - lines
+        lines |= boarded
+        reached = {zone for zone, by in served.items() if zone not in changes and by & boarded}
+        changes |= dict.fromkeys(reached, max(changes.values()) + 1)
+    return {zone: n for zone, n in changes.items() if zone != start}
+
+
+def topic_restore(root: str) -> list[tuple]:
+    same = lambda topic, message: (topic, json.dumps(message, sort_keys=True))
+    held = Counter(same(r["topic"], json.loads(r["value"] or "null")) for r in table(root, "topic_log"))
+    archived = []
+    for o in table(root, "archive_objects"):
+        m = re.fullmatch(r"data/([^/]+)/batch_(\d{4}-\d\d-\d\d-\d{6})\.json", o["object_key"])
+        if m:
+            archived += [(m[1], m[2], i, o["object_key"], e) for i, e in enumerate(json.loads(o["body"]))]
+    archived.sort(key=lambda a: a[:3])
+    lost = Counter(same(a[0], a[4]) for a in archived) - held
+    out, numbers = [], Counter()
+    for topic, _, i, key, message in archived:
+        if lost[same(topic, message)] > 0:
+            lost[same(topic, message)] -= 1
+            numbers[topic] += 1
+            out.append((topic, numbers[topic], key, i, json.dumps(message)))
+    return out
+
+
+def disruption_history(root: str) -> list[tuple]:
+    seen = [("feed", p["requested_at"], json.loads(p["body"])["disruptions"]) for p in fetches(root) if p["status"] == 200]
+    seen += [("topic", r["timestamp"], json.loads(r["value"] or "null")) for r in table(root, "topic_log") if r["topic"] == "disruptions"]
+    seen += [("archive", o["last_modified"], m) for o in table(root, "archive_objects")
+             if o["object_key"].startswith("data/disruptions/batch_") for m in json.loads(o["body"])]
+    versions = defaultdict(list)
+    for source, at, ds in seen:
+        for d in ds or []:
+            if d.get("id") is not None and d.get("updated_at") is not None:
+                versions[d["id"], feed_time(d["updated_at"])].append((at, source, d))
+    out = []
+    for (id_, start), found in versions.items():
+        d = max(found, key=lambda f: f[0])[2]
+        period = (d.get("application_periods") or [{}])[0]
+        out.append((id_, start, min((v for i, v in versions if i == id_ and v > start), default=None),
+                    (d.get("severity") or {}).get("effect"), d.get("cause"), (d.get("messages") or [{}])[0].get("text"),
+                    *(feed_time(period[k]) if period.get(k) else None for k in ("begin", "end")),
+                    min(f[0] for f in found), sorted({f[1] for f in found})))
+    return out
+
+
+def line_status(root: str) -> list[tuple]:
+    newest, now = {}, dt.datetime.min
+    for r in table(root, "topic_log"):
+        if r["topic"] == "disruptions":
+            now = max(now, r["timestamp"])
+            for d in json.loads(r["value"] or "null") or []:
+                key = (d["updated_at"], r["timestamp"], r["offset"], r["partition"])
+                newest[d["id"]] = max(newest.get(d["id"], (key, d)), (key, d), key=lambda x: x[0])
+    lines = defaultdict(dict)
+    for id_, (_, d) in newest.items():
+        if any(feed_time(p["begin"]) <= now <= feed_time(p["end"]) for p in d["application_periods"]):
+            for o in d["impacted_objects"]:
+                if o["pt_object"]["embedded_type"] == "line":
+                    lines[o["pt_object"]["id"]][id_] = d
+    out = []
+    for c in table(root, "line_catalog"):
+        priority = lambda d: (d["severity"] or {}).get("priority")
+        found = sorted(lines[c["line_ref"]].items(), key=lambda x: (priority(x[1]) is None, priority(x[1]) or 0, x[0]))
+        worst = (found[0][0], (found[0][1]["severity"] or {}).get("effect"), found[0][1]["messages"][0]["text"]) if found else (None,) * 3
+        out.append((c["line_ref"], c["code"], len(found), *worst))
+    return out
