@@ -57,9 +57,11 @@ def similar_disruption_titles(spark: SparkSession, root: str, threshold: float =
     Exact all-pairs similarity join by prefix filtering: ids with identical
     word sets are grouped, each distinct set keeps only the rarest
     ``|s| - ceil(t * |s|) + 1`` of its words, and two sets can reach the
-    threshold only if their prefixes share a word. Prefix rows carry their
-    set's words, so candidates are verified inside the join and only true
-    pairs travel further: no pair is missed and none is wrong.
+    threshold only if their prefixes share a word. From the place of that word,
+    only the words after it can be common too: pairs with too few of them are left
+    out before their words are compared. Prefix rows carry their set's words, so
+    candidates are verified inside the join and only true pairs travel further: no
+    pair is missed and none is wrong.
     """
     sets = _word_sets(_current(spark, root, "title")).where(F.size("words") >= min_words)
     groups = cut_lineage(sets.groupBy("words").agg(F.collect_list("id").alias("ids"))
@@ -69,20 +71,26 @@ def similar_disruption_titles(spark: SparkSession, root: str, threshold: float =
     tokens = groups.select("set_id", "n", "words", F.explode("words").alias("w")).join(freq, "w")
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
     ranked = tokens.withColumn("_r", F.row_number().over(Window.partitionBy("set_id").orderBy("df", "w")))
-    prefixes = ranked.where(F.col("_r") <= prefix_len).select("set_id", "n", "words", "w")
+    prefixes = ranked.where(F.col("_r") <= prefix_len).select(
+        "set_id", "n", "words", "w", (F.col("n") - F.col("_r") + 1).alias("left"))
     # A word in many prefixes would put a quadratic candidate list on one
     # key: split it into buckets of about ``salt_size`` sets, replicating the
     # other side per bucket, so each candidate pair still meets exactly once.
     buckets = prefixes.groupBy("w").agg(F.ceil(F.count(F.lit(1)) / F.lit(salt_size)).alias("_k"))
     salted = prefixes.join(buckets, "w")
     a = salted.select(F.col("set_id").alias("sa"), F.col("n").alias("na"), F.col("words").alias("wa"), "w",
+                      F.col("left").alias("la"),
                       F.pmod(F.col("set_id"), F.col("_k")).alias("_salt"))
     b = salted.select(F.col("set_id").alias("sb"), F.col("n").alias("nb"), F.col("words").alias("wb"), "w",
+                      F.col("left").alias("lb"),
                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("_k") - 1)).alias("_salt"))
+    # Similar sets have t / (1 + t) of all their words in common. At the first word that
+    # both share this many must be left; a pair that meets at a later one too is found here already.
+    enough = F.least("la", "lb") * (1 + threshold) >= (F.col("na") + F.col("nb")) * threshold - 1e-6
     common = F.size(F.array_intersect("wa", "wb"))
     jac = common / (F.col("na") + F.col("nb") - common)
     pairs = (a.join(b, ["w", "_salt"]).where((F.col("sa") < F.col("sb")) & (F.col("nb") >= F.col("na") * threshold)
-                                  & (F.col("na") >= F.col("nb") * threshold))
+                                  & (F.col("na") >= F.col("nb") * threshold) & enough)
              .select("sa", "sb", jac.alias("jaccard")).where(F.col("jaccard") >= threshold).distinct())
     ids = groups.select("set_id", "ids")
     across = (pairs.join(ids.toDF("sa", "ida"), "sa").join(ids.toDF("sb", "idb"), "sb")
