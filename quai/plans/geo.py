@@ -12,6 +12,9 @@ from quai.sources.tables import STATION_TEXT, cut_lineage, read_table
 
 #: Mean Earth radius used for great-circle distances, in metres.
 EARTH_RADIUS_M = 6_371_000.0
+#: Degrees by which the mean of unchanged points may differ between two runs, as
+#: Spark adds partial sums in any order. One point changing cluster moves it further.
+CENTRE_AT_REST = 1e-12
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -65,23 +68,27 @@ def walking_transfers(spark: SparkSession, root: str, radius_m: float = 100.0) -
 
 def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
     """Nearest centre by squared lat/lon difference, ties to the lower number."""
-    d2 = F.array(*[F.pow(F.col("lat") - F.lit(a), 2) + F.pow(F.col("lon") - F.lit(o), 2) for a, o in centres])
+    square = lambda c: c * c
+    d2 = F.array(*[square(F.col("lat") - a) + square(F.col("lon") - o) for a, o in centres])
     return points.withColumn("_d", d2).withColumn(
         "cluster", (F.array_position("_d", F.array_min("_d")) - 1).cast("int")).withColumn(
         "_dist", F.array_min("_d")).drop("_d")
 
 
 def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 1, max_rounds: int = 500) -> DataFrame:
-    """k-means on (lat, lon) run to an exact Lloyd fixed point with no empty cluster.
+    """k-means on (lat, lon) run to a Lloyd fixed point with no empty cluster.
 
-    Spark ML's k-means|| gives the starting centres; then rounds of
-    assign-to-nearest and centre-to-mean repeat until the centres stop
-    moving. An emptied cluster is re-seeded at the point farthest from its
-    centre. Only the ``k`` centres come back to the driver each round.
+    Spark ML's k-means runs until its centres rest. Rounds of assign-to-nearest
+    and centre-to-mean then confirm that, or go on until no centre moves by more
+    than ``CENTRE_AT_REST``. An emptied cluster is re-seeded at the place farthest
+    from its centre, so there must be ``k`` different places. Only the ``k``
+    centres come back to the driver each round.
     """
-    vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="_v").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
-    centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    centres = [(0.0, 0.0)]
+    if k > 1:
+        vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="_v").transform(points)
+        model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=10_000, tol=1e-9).fit(vec)
+        centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     while len(centres) < k:
         centres.append(centres[-1])
     for _ in range(max_rounds):
@@ -91,19 +98,20 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 1, max_rounds: int
         new = [means.get(i) for i in range(k)]
         empty = [i for i, c in enumerate(new) if c is None]
         if empty:
-            far = assigned.orderBy(F.col("_dist").desc(), F.col("station_id")).limit(len(empty)).collect()
+            places = assigned.select("_dist", "lat", "lon").distinct()
+            far = places.orderBy(F.col("_dist").desc(), "lat", "lon").limit(len(empty)).collect()
             for i, r in zip(empty, far):
                 new[i] = (r["lat"], r["lon"])
-        if new == centres:
+        elif all(abs(x - y) <= CENTRE_AT_REST for c, old in zip(new, centres) for x, y in zip(c, old)):
             return assigned.drop("_dist")
         centres = new
     raise RuntimeError(f"cluster centres still move after {max_rounds} rounds")
 
 
 def station_clusters(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
-    """Stations grouped into ``k`` geographic clusters (fewer when there are fewer stations)."""
+    """Stations grouped into ``k`` geographic clusters (fewer when they have fewer places)."""
     st = cut_lineage(placed_stations(read_table(spark, root, STATION_TEXT), ["station_id"]))
-    n = st.count()
+    n = st.select("lat", "lon").distinct().count()
     if n == 0:
         return st.select("station_id", "lat", "lon", F.lit(0).alias("cluster"))
     return kmeans_fixed_point(st, min(k, n)).select("station_id", "lat", "lon", "cluster")

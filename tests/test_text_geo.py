@@ -110,6 +110,27 @@ def test_station_clusters_laws(spark, workdir):
     assert (d.argmin(1) == c).all()
 
 
+def test_station_clusters_rest_although_means_vary(spark, workdir, monkeypatch):
+    """The mean of the same points differs in its last digit with the order of partial sums."""
+    rng = np.random.default_rng(2)
+    lines = [HEADER] + [station_line("L", "Z", f0=f"{45 + rng.random():.6f}, {2 + rng.random():.6f}", f3=f"S{i}")
+                        for i in range(40)]
+    write_stations(spark, workdir, {"f.csv": lines})
+    mean, signs = geo.F.avg, itertools.cycle((1, 1, -1, -1))
+    monkeypatch.setattr(geo.F, "avg", lambda c: mean(c) + next(signs) * 7.2e-15)
+    points = geo.placed_stations(geo.read_table(spark, workdir, geo.STATION_TEXT), ["station_id"]).cache()
+    assert geo.kmeans_fixed_point(points, 4, max_rounds=5).select("cluster").distinct().count() == 4
+
+
+@pytest.mark.parametrize("places, clusters", [(1, 1), (3, 3)])
+def test_station_clusters_of_few_places(spark, workdir, places, clusters):
+    lines = [HEADER] + [station_line("L", "Z", f0=f"{45 + i % places}.5, 2.5", f3=f"S{i}") for i in range(7)]
+    write_stations(spark, workdir, {"f.csv": lines})
+    rows = geo.station_clusters(spark, workdir, k=5).collect()
+    assert len(rows) == 7 and {r.cluster for r in rows} == set(range(clusters))
+    assert len({(r.lat, r.cluster) for r in rows}) == places
+
+
 def test_effect_classifier_held_out_accuracy(spark, tables_root):
     predictions = text.effect_classifier(spark, tables_root).cache()
     labels = {r.effect for r in predictions.where("effect IS NOT NULL AND NOT held_out").select("effect").distinct().collect()}
